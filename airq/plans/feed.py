@@ -22,14 +22,14 @@ from airq.sources import csv_export, store
 SKETCH_LG_K = 14  # HLL sketch size 2^14: about 0.8% relative standard error
 
 
-def raw_table(path: str) -> store.KeyedTable:
-    """The keyed raw readings table at ``path``, partitioned by reading date."""
+def raw_table(path: str, period: int = store.MONTH) -> store.KeyedTable:
+    """The keyed raw readings table at ``path``, partitioned by reading month (or day)."""
     return store.KeyedTable(
         path=path,
         schema=RAW_READINGS,
         key=RAW_KEY,
         order_type="bigint",
-        partition=store.key_day("timestamp_str"),
+        partition=store.key_period("timestamp_str", period),
         description="Raw air-quality readings, one row per station and reading time",
     )
 

@@ -46,7 +46,7 @@ class KeyedTable:
     @property
     def stored_schema(self) -> T.StructType:
         fields = list(self.schema.fields) + [
-            T.StructField(ORDER_COL, T._parse_datatype_string(self.order_type)),
+            T.StructType.fromDDL(f"{ORDER_COL} {self.order_type}").fields[0],
             T.StructField(PART_COL, T.StringType()),
         ]
         return T.StructType(fields)
@@ -89,7 +89,8 @@ def upsert(spark: SparkSession, updates: DataFrame, table: KeyedTable, order: Co
     """
     ensure_table(spark, table)
     cols = [f.name for f in table.schema.fields]
-    staged = updates.select(*cols, F.col(order).cast(table.order_type).alias(ORDER_COL) if isinstance(order, str) else order.cast(table.order_type).alias(ORDER_COL))
+    order_col = F.col(order) if isinstance(order, str) else order
+    staged = updates.select(*cols, order_col.cast(table.order_type).alias(ORDER_COL))
     latest = latest_per_key(staged, table.key, [ORDER_COL], table.value_columns)
     latest = latest.withColumn(PART_COL, table.part_expr()).persist()
     try:
@@ -126,9 +127,18 @@ def overwrite(spark: SparkSession, rows: DataFrame, table: KeyedTable, order: Co
     )
 
 
-def key_day(col: str = "timestamp_str") -> Callable[[], Column]:
-    """Partition by the date part of a full-form time key."""
-    return lambda: F.substring(F.col(col), 1, 10)
+MONTH = 7  # leading characters of a full-form key that name its month (yyyy-MM)
+DAY = 10  # ... and its day (yyyy-MM-dd)
+
+
+def key_period(col: str = "timestamp_str", length: int = MONTH) -> Callable[[], Column]:
+    """Partition by the month (or, with ``length=DAY``, the day) of a full-form time key.
+
+    A finer grain means an upsert rewrites less; a coarser one means fewer
+    files.  Month suits tables of a few million rows per month; choose days
+    when a month of one table reaches many gigabytes.
+    """
+    return lambda: F.substring(F.col(col).cast("string"), 1, length)
 
 
 def id_range(col: str = "id", width: int = 1_000_000) -> Callable[[], Column]:

@@ -29,8 +29,25 @@ def epoch_to_timestamp(seconds: Column | str) -> Column:
 
 
 def epoch_seconds(ts: Column | str) -> Column:
-    """Seconds from 1970-01-01 00:00:00 to a zone-less timestamp."""
-    return F.timestamp_diff("SECOND", epoch_ntz(), _col(ts))
+    """Whole seconds from 1970-01-01 00:00:00 to a zone-less timestamp.
+
+    Built from calendar fields, because ``timestamp_diff`` and ``unix_seconds``
+    pass through the session time zone and shift across daylight-saving changes.
+    """
+    t = _col(ts)
+    day_seconds = F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+    return F.unix_date(F.to_date(t)).cast("bigint") * F.lit(86_400) + day_seconds.cast("bigint")
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """end - start in whole seconds, for zone-less timestamps."""
+    return epoch_seconds(end) - epoch_seconds(start)
+
+
+def truncate_to_hour(ts: Column | str) -> Column:
+    """A zone-less timestamp with minutes and seconds set to zero."""
+    t = _col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
 
 
 def timestamp_key(ts: Column | str) -> Column:

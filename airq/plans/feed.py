@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airq.functions.timefns import epoch_to_timestamp, timestamp_key
+from airq.functions.timefns import epoch_to_timestamp, seconds_between, timestamp_key
 from airq.operators import feed, ordering
 from airq.operators.cleaning import keep_successful as keep_status_200
 from airq.operators.cleaning import latest_per_key
@@ -99,7 +99,7 @@ def status_counts(classified: DataFrame) -> DataFrame:
 def late_arrivals(spark: SparkSession, tables_dir: str, threshold_seconds: int = 3600) -> DataFrame:
     """Readings that arrived more than ``threshold_seconds`` after their reading time."""
     r = feed.readings(Inputs(spark, tables_dir).responses, carry=("seq", "station_id", "requested_at"), with_time=True)
-    delay = F.timestamp_diff("SECOND", F.col("reading_time"), F.col("requested_at"))
+    delay = seconds_between("reading_time", "requested_at")
     out = r.select("seq", "station_id", "reading_time", "requested_at", delay.alias("delay_seconds"))
     return out.where(F.col("delay_seconds") > threshold_seconds)
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airq.functions.aqi import BANDED_POLLUTANTS, band_id, index_level
-from airq.functions.timefns import epoch_seconds, month_label
+from airq.functions.timefns import epoch_seconds, month_label, seconds_between, truncate_to_hour
 from airq.operators import ordering
 from airq.plans.common import Inputs, day_of
 from airq.schemas import CONCENTRATIONS, RAW_KEY
@@ -108,7 +108,7 @@ def reading_gaps(spark: SparkSession, tables_dir: str, min_gap_seconds: int = 36
         "station_id",
         F.col("_prev_reading_time").alias("gap_start"),
         F.col("reading_time").alias("gap_end"),
-        F.timestamp_diff("SECOND", F.col("_prev_reading_time"), F.col("reading_time")).alias("gap_seconds"),
+        seconds_between("_prev_reading_time", "reading_time").alias("gap_seconds"),
     )
     return gaps.where(F.col("gap_seconds") > min_gap_seconds)
 
@@ -116,7 +116,7 @@ def reading_gaps(spark: SparkSession, tables_dir: str, min_gap_seconds: int = 36
 def station_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station: first and last reading, clock hours with a reading, hours spanned, coverage."""
     df = Inputs(spark, tables_dir).current_with_time()
-    hours = df.groupBy("station_id", F.date_trunc("hour", "reading_time").alias("_hour")).agg(
+    hours = df.groupBy("station_id", truncate_to_hour("reading_time").alias("_hour")).agg(
         F.min("reading_time").alias("_first"), F.max("reading_time").alias("_last")
     )
     per_station = hours.groupBy("station_id").agg(
@@ -126,7 +126,7 @@ def station_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("_hour").alias("_h0"),
         F.max("_hour").alias("_h1"),
     )
-    spanned = F.timestamp_diff("HOUR", F.col("_h0"), F.col("_h1")) + F.lit(1)
+    spanned = F.floor(seconds_between("_h0", "_h1") / F.lit(3600)).cast("bigint") + F.lit(1)
     return per_station.select(
         "station_id",
         "first_time",
@@ -245,7 +245,7 @@ def clean_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs = Inputs(spark, tables_dir)
     known = inputs.bands.schemes
     valid = F.col("scheme_id").isin(known) & F.col("scheme_id").isNotNull()
-    seconds = F.timestamp_diff("SECOND", F.col("commissioned_at"), F.col("decommissioned_at"))
+    seconds = seconds_between("commissioned_at", "decommissioned_at")
     return inputs.stations.select(
         "station_id",
         "station_code",

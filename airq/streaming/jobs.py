@@ -189,7 +189,7 @@ def hourly_readings_stream(
         r = feed.readings(batch)
         rows = r.select(
             "seq", "station_id",
-            F.date_trunc("hour", epoch_to_timestamp("dt")).cast("timestamp_ntz").alias("window_start"),
+            epoch_to_timestamp(F.col("dt") - F.pmod(F.col("dt"), F.lit(3600))).alias("window_start"),
             "dt", "aqi_index", "pm2_5",
         ).persist()
         try:

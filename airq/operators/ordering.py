@@ -5,8 +5,8 @@ one task.  The helpers here avoid that:
 
 * :func:`global_row_number` gives gap-free positions 1..n in a total order.
   Rows are range-partitioned and sorted (Spark samples the key to balance the
-  ranges), each partition is numbered locally, the result is checkpointed so
-  the numbering is fixed, and a per-partition offset table (one row per
+  ranges), each partition is numbered locally, the result is written to the
+  shared work dir so the numbering is fixed, and a per-partition offset table (one row per
   partition, so its size is bounded by the partition count) is broadcast back.
 * :func:`previous_values` and :func:`running_max` work per series (e.g. per
   station) but window over (series, bucket), where the bucket is a coarse
@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airq.session import ensure_checkpoint_dir, shuffle_partitions
+from airq.session import new_output_path, shuffle_partitions
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
 
@@ -40,16 +40,19 @@ def global_row_number(
     """Add ``name`` = 1-based position of each row in ``order``.
 
     ``order`` must be a total order (unique per row) for the numbering to be
-    repeatable.  The returned rows come partition by partition in that order.
+    repeatable.  The locally numbered rows are written once to the shared work
+    dir, which fixes the numbering and cuts the lineage: a lost executor
+    re-reads those files instead of re-running the range shuffle.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     parts = num_partitions or shuffle_partitions(spark)
     keys = _cols(order)
     ranged = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
-    tagged = ranged.withColumns(
+    path = new_output_path(spark, "numbered")
+    ranged.withColumns(
         {"_part": F.spark_partition_id(), "_mono": F.monotonically_increasing_id()}
-    ).checkpoint(eager=True)
+    ).write.parquet(path)
+    tagged = spark.read.parquet(path)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
@@ -57,7 +60,7 @@ def global_row_number(
     numbered = tagged.join(F.broadcast(offsets), "_part").withColumn(
         name, (F.col("_offset") + local + F.lit(1)).cast("bigint")
     )
-    return numbered.drop("_part", "_mono", "_offset").sortWithinPartitions(name)
+    return numbered.drop("_part", "_mono", "_offset")
 
 
 def previous_values(
@@ -116,5 +119,9 @@ def running_max(
 
 
 def sort_by_time(df: DataFrame, time_col: str, series: Sequence[str] = ("station_id",), name: str = "position") -> DataFrame:
-    """Number rows by time, series columns breaking ties, and return them in that order."""
-    return global_row_number(df, [time_col, *series], name)
+    """Number rows by time, series columns breaking ties, and return them in that order.
+
+    The final ``orderBy`` is a range-partitioned sort, so the ordered output
+    is spread over many tasks rather than gathered into one.
+    """
+    return global_row_number(df, [time_col, *series], name).orderBy(name)

@@ -89,15 +89,39 @@ def _lerp(a: float, b: float, t: float) -> float:
     return b - diff * (1 - t) if t >= 0.5 else a + diff * t
 
 
+# Above this many distinct values per column, exact quantiles are found by a
+# distributed sort instead of ``percentile``'s single in-memory value map.
+MAX_DISTINCT_IN_MEMORY = 200_000
+
+
 def exact_quantiles(
-    df: DataFrame, cols: Sequence[str], probs: Sequence[float]
+    df: DataFrame, cols: Sequence[str], probs: Sequence[float], max_distinct: int = MAX_DISTINCT_IN_MEMORY
 ) -> dict[str, list[float | None]]:
     """Exact quantiles of each column, linear between order statistics at (m - 1)p.
 
-    NULLs are ignored; a column without values gives NULL quantiles.
+    NULLs are ignored; a column without values gives NULL quantiles.  One
+    pass counts values and estimates distinct values per column; when every
+    column has few distinct values (the map ``percentile`` keeps has a proven
+    bound) one more aggregate finishes the job, otherwise the values are sorted
+    across the cluster and only the needed order statistics are fetched.
     """
-    counts = df.agg(*[F.count(c).alias(c) for c in cols]).first()
-    m = {c: counts[c] for c in cols}
+    stats = df.agg(
+        *[F.count(c).alias(c) for c in cols],
+        *[F.approx_count_distinct(c, 0.05).alias(f"{c}__ndv") for c in cols],
+    ).first()
+    m = {c: stats[c] for c in cols}
+    if max(stats[f"{c}__ndv"] for c in cols) * 1.2 <= max_distinct:
+        row = df.agg(
+            *[F.percentile(F.col(c).cast("double"), list(probs)).alias(c) for c in cols]
+        ).first()
+        return {c: (list(row[c]) if m[c] else [None] * len(probs)) for c in cols}
+    return _sorted_quantiles(df, cols, probs, m)
+
+
+def _sorted_quantiles(
+    df: DataFrame, cols: Sequence[str], probs: Sequence[float], m: dict[str, int]
+) -> dict[str, list[float | None]]:
+    """Exact quantiles from a global sort of all values (no per-column memory bound)."""
     wanted: dict[str, set[int]] = {c: set() for c in cols}
     for c in cols:
         if m[c]:

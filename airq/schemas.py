@@ -16,8 +16,30 @@ VALUE_COLUMNS = ("aqi_index",) + CONCENTRATIONS
 RAW_KEY = ("station_id", "timestamp_str")
 
 
-def _fields(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+_TYPES = {
+    "BIGINT": T.LongType(),
+    "INT": T.IntegerType(),
+    "DOUBLE": T.DoubleType(),
+    "STRING": T.StringType(),
+    "BOOLEAN": T.BooleanType(),
+    "DATE": T.DateType(),
+    "TIMESTAMP_NTZ": T.TimestampNTZType(),
+}
+
+
+def schema_of(spec: str) -> T.StructType:
+    """A struct from ``"name TYPE, name TYPE, ..."`` with the simple types above.
+
+    Built without a Spark session, so modules can declare schemas at import time.
+    """
+    fields = []
+    for part in spec.split(","):
+        name, type_name = part.split()
+        fields.append(T.StructField(name, _TYPES[type_name.upper()]))
+    return T.StructType(fields)
+
+
+_fields = schema_of
 
 
 STATIONS = _fields(

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from airq.operators.cleaning import latest_per_key
+from airq.schemas import schema_of
 
 ORDER_COL = "_order"
 PART_COL = "_part"
@@ -46,7 +47,7 @@ class KeyedTable:
     @property
     def stored_schema(self) -> T.StructType:
         fields = list(self.schema.fields) + [
-            T.StructType.fromDDL(f"{ORDER_COL} {self.order_type}").fields[0],
+            schema_of(f"{ORDER_COL} {self.order_type}").fields[0],
             T.StructField(PART_COL, T.StringType()),
         ]
         return T.StructType(fields)
@@ -85,14 +86,19 @@ def read_table(spark: SparkSession, table: KeyedTable) -> DataFrame:
 def upsert(spark: SparkSession, updates: DataFrame, table: KeyedTable, order: Column | str) -> int:
     """Insert or replace rows by key; per key the greatest ``order`` wins.
 
-    Returns the number of partitions rewritten.
+    Creates the table when it does not exist.  Returns the number of
+    partitions written.
     """
-    ensure_table(spark, table)
     cols = [f.name for f in table.schema.fields]
     order_col = F.col(order) if isinstance(order, str) else order
     staged = updates.select(*cols, order_col.cast(table.order_type).alias(ORDER_COL))
     latest = latest_per_key(staged, table.key, [ORDER_COL], table.value_columns)
-    latest = latest.withColumn(PART_COL, table.part_expr()).persist()
+    latest = latest.withColumn(PART_COL, table.part_expr())
+    if not _exists(spark, table):
+        _write_partitions(latest.select(*cols, ORDER_COL, PART_COL), table)
+        ensure_table(spark, table)
+        return -1
+    latest = latest.persist()
     try:
         touched = [r[0] for r in latest.select(PART_COL).distinct().collect()]
         if not touched:
@@ -101,19 +107,27 @@ def upsert(spark: SparkSession, updates: DataFrame, table: KeyedTable, order: Co
         merged = latest_per_key(
             current.unionByName(latest), [*table.key, PART_COL], [ORDER_COL], table.value_columns
         )
-        (
-            merged.select(*cols, ORDER_COL, PART_COL)
-            .repartition(PART_COL)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PART_COL)
-            .parquet(table.path)
-        )
+        _write_partitions(merged.select(*cols, ORDER_COL, PART_COL), table)
         return len(touched)
     finally:
         latest.unpersist()
 
 
+def _write_partitions(rows: DataFrame, table: KeyedTable) -> None:
+    """Overwrite the partitions present in ``rows``; others stay untouched.
+
+    The rebalance hint lets adaptive execution split a large partition over
+    several writers and merge small ones, instead of one task per partition.
+    """
+    (
+        rows.hint("rebalance", PART_COL)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(PART_COL)
+        .parquet(table.path)
+    )
+
+
 def overwrite(spark: SparkSession, rows: DataFrame, table: KeyedTable, order: Column | None = None) -> None:
     """Replace the whole table with ``rows`` (which must hold one row per key)."""
     cols = [f.name for f in table.schema.fields]
@@ -121,6 +135,7 @@ def overwrite(spark: SparkSession, rows: DataFrame, table: KeyedTable, order: Co
     (
         rows.select(*cols, order_col)
         .withColumn(PART_COL, table.part_expr())
+        .hint("rebalance", PART_COL)
         .write.mode("overwrite")
         .partitionBy(PART_COL)
         .parquet(table.path)

@@ -27,24 +27,24 @@ from airq.functions.aqi import BandTable, overall_aqi
 from airq.functions.timefns import epoch_to_timestamp
 from airq.operators import feed
 from airq.plans.feed import raw_table, status_counts
-from airq.schemas import API_RESPONSES
+from airq.schemas import API_RESPONSES, schema_of
 from airq.sources import store
 
-STATUS_ROWS = T.StructType.fromDDL(
+STATUS_ROWS = schema_of(
     "seq BIGINT, station_id BIGINT, day DATE, status_code INT, is_reading BOOLEAN"
 )
-HOURLY_ROWS = T.StructType.fromDDL(
+HOURLY_ROWS = schema_of(
     "seq BIGINT, station_id BIGINT, window_start TIMESTAMP_NTZ, dt BIGINT, aqi_index BIGINT, pm2_5 DOUBLE"
 )
-STATUS_REPORT = T.StructType.fromDDL(
+STATUS_REPORT = schema_of(
     "station_id BIGINT, day DATE, requests BIGINT, ok BIGINT, client_errors BIGINT, "
     "server_errors BIGINT, readings BIGINT"
 )
-HOURLY_REPORT = T.StructType.fromDDL(
+HOURLY_REPORT = schema_of(
     "station_id BIGINT, window_start TIMESTAMP_NTZ, deliveries BIGINT, distinct_times BIGINT, "
     "max_rating BIGINT, mean_pm2_5 DOUBLE"
 )
-ALERTS = T.StructType.fromDDL("seq BIGINT, station_id BIGINT, reading_time TIMESTAMP_NTZ, calculated_aqi DOUBLE")
+ALERTS = schema_of("seq BIGINT, station_id BIGINT, reading_time TIMESTAMP_NTZ, calculated_aqi DOUBLE")
 
 
 def _with_part(schema: T.StructType) -> T.StructType:

@@ -17,9 +17,9 @@ one task.  The helpers here avoid that:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airq.session import new_output_path, shuffle_partitions
@@ -63,6 +63,38 @@ def global_row_number(
     return numbered.drop("_part", "_mono", "_offset")
 
 
+def _series_key(series: Sequence[str], bucket: str) -> Column:
+    """Non-nullable key of one (series, bucket) run.
+
+    Windows and the carry join both use this one struct, so the carry side
+    needs no inferred ``IS NOT NULL`` filter and its plan stays identical to
+    the main side up to the shared shuffle, which Spark then reuses.  A NULL
+    series value forms its own series, as in ``groupBy``.
+    """
+    return F.struct(*[F.col(s) for s in series], F.col(bucket))
+
+
+def _carried(
+    d: DataFrame,
+    series: Sequence[str],
+    summary_cols: dict[str, Column],
+    carry: dict[str, Callable[[WindowSpec], Column]],
+) -> DataFrame:
+    """Join per-bucket carry values onto ``d`` by ``_key``.
+
+    ``summary_cols`` are read from the first row of every bucket (window
+    values over the whole bucket), giving one small row per bucket; ``carry``
+    maps output names to window expressions over the buckets of one series,
+    given that series' window ordered by bucket.
+    """
+    by_series = Window.partitionBy(*[F.col("_key")[s] for s in series]).orderBy(F.col("_key")["_bucket"])
+    summary = d.where(F.col("_rn") == F.lit(1)).select("_key", *[e.alias(n) for n, e in summary_cols.items()])
+    carried = summary.select(
+        F.col("_key").alias("_ckey"), *[make(by_series).alias(n) for n, make in carry.items()]
+    )
+    return d.join(carried, d["_key"] == carried["_ckey"], "left").drop("_ckey")
+
+
 def previous_values(
     df: DataFrame,
     series: Sequence[str],
@@ -77,22 +109,21 @@ def previous_values(
     never skipped, even when its values are NULL.  The first row of a series
     gets NULL.  ``bucket`` must not decrease as ``order_col`` grows.
     """
-    b = "_bucket"
-    base = df.withColumn(b, bucket)
-    w = Window.partitionBy(*series, b).orderBy(order_col)
+    base = df.withColumn("_bucket", bucket).withColumn("_key", _series_key(series, "_bucket"))
+    w = Window.partitionBy("_key").orderBy(order_col)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     d = base.withColumn("_rn", F.row_number().over(w)).withColumns(
-        {prefix + c: F.lag(c).over(w) for c in cols}
-    )
-    last = base.groupBy(*series, b).agg(F.max_by(F.struct(*cols), F.col(order_col)).alias("_last"))
-    carry = last.select(
-        *series, b, F.lag("_last").over(Window.partitionBy(*series).orderBy(b)).alias("_carry")
+        {
+            **{prefix + c: F.lag(c).over(w) for c in cols},
+            "_last": F.last(F.struct(*cols)).over(whole),
+        }
     )
-    d = d.join(carry, [*series, b], "left")
+    d = _carried(d, series, {"_last": F.col("_last")}, {"_carry": lambda ws: F.lag("_last").over(ws)})
     first = F.col("_rn") == F.lit(1)
     d = d.withColumns(
         {prefix + c: F.when(first, F.col(f"_carry.{c}")).otherwise(F.col(prefix + c)) for c in cols}
     )
-    return d.drop(b, "_rn", "_carry")
+    return d.drop("_bucket", "_key", "_rn", "_last", "_carry")
 
 
 def running_max(
@@ -104,18 +135,21 @@ def running_max(
     out: str,
 ) -> DataFrame:
     """Add ``out`` = max of ``value_col`` over the series' rows up to and including this one."""
-    b = "_bucket"
-    base = df.withColumn(b, bucket)
-    upto = Window.partitionBy(*series, b).orderBy(order_col).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    base = df.withColumn("_bucket", bucket).withColumn("_key", _series_key(series, "_bucket"))
+    w = Window.partitionBy("_key").orderBy(order_col)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    d = base.withColumns(
+        {
+            "_rn": F.row_number().over(w),
+            "_in_bucket": F.max(value_col).over(upto),
+            "_bmax": F.max(value_col).over(whole),
+        }
     )
-    d = base.withColumn("_in_bucket", F.max(value_col).over(upto))
-    per_bucket = base.groupBy(*series, b).agg(F.max(value_col).alias("_bmax"))
-    earlier = Window.partitionBy(*series).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select(*series, b, F.max("_bmax").over(earlier).alias("_carry"))
-    d = d.join(carry, [*series, b], "left")
+    earlier = {"_carry": lambda ws: F.max("_bmax").over(ws.rowsBetween(Window.unboundedPreceding, -1))}
+    d = _carried(d, series, {"_bmax": F.col("_bmax")}, earlier)
     d = d.withColumn(out, F.greatest(F.col("_in_bucket"), F.col("_carry")))
-    return d.drop(b, "_in_bucket", "_carry")
+    return d.drop("_bucket", "_key", "_rn", "_in_bucket", "_bmax", "_carry")
 
 
 def sort_by_time(df: DataFrame, time_col: str, series: Sequence[str] = ("station_id",), name: str = "position") -> DataFrame:

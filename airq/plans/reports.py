@@ -268,3 +268,96 @@ def approx_station_aqi_percentiles(spark: SparkSession, tables_dir: str) -> Data
         "station_id", "readings", "aqi_readings",
         F.col("_q")[0].alias("median_aqi"), F.col("_q")[1].alias("p95_aqi"),
     )
+
+
+def nowcast_pm25(spark: SparkSession, tables_dir: str, hours: int = 12) -> DataFrame:
+    """Per station and clock hour with a reading, the NowCast of PM2.5.
+
+    NowCast weights the mean PM2.5 of each of the last ``hours`` clock hours
+    (the current one included) by ``w ** age_in_hours``, where the weight
+    factor ``w`` is the smallest over the largest of those hourly means, but
+    never below 0.5 (and 1 when the largest is not positive).  Hours without a
+    valid PM2.5 value are left out; the NowCast is NULL unless at least two of
+    the three most recent hours have one.
+
+    Readings are first reduced to hourly means (partial aggregation before the
+    shuffle), so a busy station adds at most 24 rows a day.  Each hour is
+    windowed within its own day and copied once into the next day as context,
+    so the window work is spread over (station, day) tasks.
+    """
+    df = Inputs(spark, tables_dir).current_with_time()
+    hourly = df.groupBy("station_id", truncate_to_hour("reading_time").alias("hour")).agg(
+        F.count(F.lit(1)).alias("readings"), F.avg("pm2_5").alias("hour_mean")
+    )
+    hourly = hourly.withColumn("_h", F.floor(epoch_seconds("hour") / F.lit(3600)).cast("bigint"))
+    days = (hours - 1 + 23) // 24
+    copies = hourly.withColumn("_shift", F.explode(F.sequence(F.lit(0), F.lit(days)))).withColumn(
+        "_bucket", F.date_add(F.to_date("hour"), F.col("_shift"))
+    )
+    w = Window.partitionBy("station_id", "_bucket").orderBy("_h").rangeBetween(-(hours - 1), 0)
+    valid = F.when(F.col("hour_mean").isNotNull(), F.struct(F.col("_h").alias("h"), F.col("hour_mean").alias("c")))
+    windowed = copies.withColumn("_win", F.collect_list(valid).over(w)).where(F.col("_shift") == 0)
+
+    win, h = F.col("_win"), F.col("_h")
+    values = F.transform(win, lambda x: x["c"])
+    cmin, cmax = F.array_min(values), F.array_max(values)
+    factor = F.when(cmax > 0, F.greatest(cmin / cmax, F.lit(0.5))).when(cmax.isNotNull(), F.lit(1.0))
+    recent = F.size(F.filter(win, lambda x: x["h"] >= h - 2))
+    weighted = windowed.select(
+        "station_id", "hour", "readings", "hour_mean",
+        F.size(win).alias("hours_present"), recent.alias("_recent"), factor.alias("_w"), "_win", "_h",
+    )
+    wf = F.col("_w")
+    num = F.aggregate("_win", F.lit(0.0), lambda acc, x: acc + F.pow(wf, h - x["h"]) * x["c"])
+    den = F.aggregate("_win", F.lit(0.0), lambda acc, x: acc + F.pow(wf, h - x["h"]))
+    enough = F.col("_recent") >= 2
+    return weighted.select(
+        "station_id",
+        "hour",
+        "readings",
+        "hour_mean",
+        "hours_present",
+        F.when(enough, wf).alias("weight_factor"),
+        F.when(enough, num / den).alias("nowcast"),
+    )
+
+
+def station_pollutant_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and pollutant, the least-squares slope of monthly mean concentration.
+
+    Months are numbered consecutively (year * 12 + month), so the slope is the
+    change per month; ``slope_per_year`` is twelve times that.  Only months
+    with a mean (some non-NULL value) are fitted; the slope is NULL with fewer
+    than two.  Readings are reduced to (station, month) means first, so the
+    fit runs over a few rows per station whatever the raw volume.
+    """
+    df = Inputs(spark, tables_dir).current_with_time()
+    month_no = F.year("reading_time") * 12 + F.month("reading_time") - 1
+    monthly = df.groupBy("station_id", month_no.alias("_m")).agg(*[F.avg(c).alias(c) for c in CONCENTRATIONS])
+    entries = [F.struct(F.lit(c).alias("pollutant"), F.col(c).alias("mean")) for c in CONCENTRATIONS]
+    long = (
+        monthly.select("station_id", "_m", F.explode(F.array(*entries)).alias("_e"))
+        .select("station_id", "_m", "_e.*")
+        .where(F.col("mean").isNotNull())
+    )
+    fitted = long.groupBy("station_id", "pollutant").agg(
+        F.count(F.lit(1)).alias("months"),
+        F.min("_m").alias("_first"),
+        F.max("_m").alias("_last"),
+        F.regr_slope("mean", "_m").alias("slope_per_month"),
+        F.regr_r2("mean", "_m").alias("r2"),
+    )
+
+    def label(m: str) -> F.Column:
+        return F.format_string("%04d-%02d", F.floor(F.col(m) / 12).cast("int"), (F.col(m) % 12 + 1).cast("int"))
+
+    return fitted.select(
+        "station_id",
+        "pollutant",
+        "months",
+        label("_first").alias("first_month"),
+        label("_last").alias("last_month"),
+        "slope_per_month",
+        (F.col("slope_per_month") * 12).alias("slope_per_year"),
+        "r2",
+    )

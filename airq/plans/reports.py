@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airq.functions.aqi import BANDED_POLLUTANTS, band_id, index_level
+from airq.functions.aqi import BANDED_POLLUTANTS, band_id, index_level, sub_index
+from airq.functions.numeric import round_half_even
 from airq.functions.timefns import epoch_seconds, month_label, seconds_between, truncate_to_hour
 from airq.operators import ordering
 from airq.plans.common import Inputs, day_of
@@ -278,17 +279,20 @@ def nowcast_pm25(spark: SparkSession, tables_dir: str, hours: int = 12) -> DataF
     factor ``w`` is the smallest over the largest of those hourly means, but
     never below 0.5 (and 1 when the largest is not positive).  Hours without a
     valid PM2.5 value are left out; the NowCast is NULL unless at least two of
-    the three most recent hours have one.
+    the three most recent hours have one.  ``nowcast_aqi`` is the scheme-1
+    PM2.5 sub-index of the NowCast truncated to 0.1 µg/m³, as the index is
+    published, rounded like every AQI here.
 
     Readings are first reduced to hourly means (partial aggregation before the
     shuffle), so a busy station adds at most 24 rows a day.  Each hour is
     windowed within its own day and copied once into the next day as context,
     so the window work is spread over (station, day) tasks.
     """
-    df = Inputs(spark, tables_dir).current_with_time()
-    hourly = df.groupBy("station_id", truncate_to_hour("reading_time").alias("hour")).agg(
-        F.count(F.lit(1)).alias("readings"), F.avg("pm2_5").alias("hour_mean")
-    )
+    inputs = Inputs(spark, tables_dir)
+    pm25_bands = inputs.bands.scheme(1).get("pm2_5", [])
+    hourly = inputs.current_with_time().groupBy(
+        "station_id", truncate_to_hour("reading_time").alias("hour")
+    ).agg(F.count(F.lit(1)).alias("readings"), F.avg("pm2_5").alias("hour_mean"))
     hourly = hourly.withColumn("_h", F.floor(epoch_seconds("hour") / F.lit(3600)).cast("bigint"))
     days = (hours - 1 + 23) // 24
     copies = hourly.withColumn("_shift", F.explode(F.sequence(F.lit(0), F.lit(days)))).withColumn(
@@ -311,7 +315,7 @@ def nowcast_pm25(spark: SparkSession, tables_dir: str, hours: int = 12) -> DataF
     num = F.aggregate("_win", F.lit(0.0), lambda acc, x: acc + F.pow(wf, h - x["h"]) * x["c"])
     den = F.aggregate("_win", F.lit(0.0), lambda acc, x: acc + F.pow(wf, h - x["h"]))
     enough = F.col("_recent") >= 2
-    return weighted.select(
+    nowcast = weighted.select(
         "station_id",
         "hour",
         "readings",
@@ -320,6 +324,9 @@ def nowcast_pm25(spark: SparkSession, tables_dir: str, hours: int = 12) -> DataF
         F.when(enough, wf).alias("weight_factor"),
         F.when(enough, num / den).alias("nowcast"),
     )
+    # Truncation to one decimal, tolerant of the binary error of values like 0.3.
+    truncated = F.floor(F.col("nowcast") * 10 + F.lit(1e-9)) / 10
+    return nowcast.withColumn("nowcast_aqi", round_half_even(sub_index(truncated, pm25_bands), 2))
 
 
 def station_pollutant_trend(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -31,10 +31,16 @@ win AS (
   FROM hourly a
   LEFT JOIN hourly b ON a.station_id = b.station_id AND b.h BETWEEN a.h - 11 AND a.h AND b.hour_mean IS NOT NULL
   GROUP BY a.station_id, a.hour, a.readings, a.hour_mean, a.h
-)
-SELECT a.station_id, a.hour, a.readings, a.hour_mean, a.hours_present,
-       CASE WHEN a.recent_present >= 2 THEN a.wf END AS weight_factor,
-       CASE WHEN a.recent_present >= 2 THEN sum(pow(a.wf, a.h - b.h) * b.hour_mean) / sum(pow(a.wf, a.h - b.h)) END AS nowcast
-FROM win a
-LEFT JOIN hourly b ON a.station_id = b.station_id AND b.h BETWEEN a.h - 11 AND a.h AND b.hour_mean IS NOT NULL
-GROUP BY a.station_id, a.hour, a.readings, a.hour_mean, a.hours_present, a.recent_present, a.wf
+),
+nc AS (
+  SELECT a.station_id, a.hour, a.readings, a.hour_mean, a.hours_present,
+         CASE WHEN a.recent_present >= 2 THEN a.wf END AS weight_factor,
+         CASE WHEN a.recent_present >= 2 THEN sum(pow(a.wf, a.h - b.h) * b.hour_mean) / sum(pow(a.wf, a.h - b.h)) END AS nowcast
+  FROM win a
+  LEFT JOIN hourly b ON a.station_id = b.station_id AND b.h BETWEEN a.h - 11 AND a.h AND b.hour_mean IS NOT NULL
+  GROUP BY a.station_id, a.hour, a.readings, a.hour_mean, a.hours_present, a.recent_present, a.wf
+),
+t AS (SELECT *, floor(nowcast * 10 + 1e-9) / 10 AS tr FROM nc)
+SELECT t.station_id, t.hour, t.readings, t.hour_mean, t.hours_present, t.weight_factor, t.nowcast,
+       round_even(((b.aqi_high - b.aqi_low) / (b.high - b.low) * (t.tr - b.low) + b.aqi_low) * 100, 0) / 100 AS nowcast_aqi
+FROM t LEFT JOIN aqi_bands b ON b.scheme_id = 1 AND b.pollutant = 'pm2_5' AND t.tr BETWEEN b.low AND b.high

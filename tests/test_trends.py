@@ -13,8 +13,9 @@ from collections import defaultdict
 
 import pytest
 
+from airq.functions.aqi import DEFAULT_BANDS
 from airq.plans import reports
-from airq.schemas import CONCENTRATIONS, READING_HISTORY
+from airq.schemas import AQI_BANDS, CONCENTRATIONS, READING_HISTORY
 
 LOAD_1 = dt.datetime(2024, 3, 1)
 LOAD_2 = dt.datetime(2024, 3, 2)
@@ -29,9 +30,22 @@ def _row(station, key, pm2_5=None, loaded_at=LOAD_1, **others):
 def _write_history(spark, folder, rows) -> str:
     df = spark.createDataFrame(rows, READING_HISTORY)
     df.coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, "reading_history.parquet"))
+    bands = spark.createDataFrame([(i, 1, *b) for i, b in enumerate(DEFAULT_BANDS)], AQI_BANDS)
+    bands.coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, "aqi_bands.parquet"))
     return folder
 
 
+def _pm25_index(value):
+    """Scheme-1 PM2.5 sub-index of a value truncated to 0.1, rounded to two decimals."""
+    if value is None:
+        return None
+    t = math.floor(value * 10 + 1e-9) / 10
+    for pollutant, low, high, aqi_low, aqi_high in DEFAULT_BANDS:
+        if pollutant == "pm2_5" and low <= t <= high:
+            return round(((aqi_high - aqi_low) / (high - low) * (t - low) + aqi_low) * 100) / 100
+    return None
+
+
 def _current(rows):
     """Latest load per (station, key); date-only keys mean midnight; NaN is missing."""
     latest = {}
@@ -99,7 +113,7 @@ NOWCAST_ROWS = [
 def test_nowcast_matches_definition(spark, scratch):
     folder = _write_history(spark, scratch, NOWCAST_ROWS)
     got = {
-        (r.station_id, r.hour): (r.readings, r.hour_mean, r.hours_present, r.weight_factor, r.nowcast)
+        (r.station_id, r.hour): (r.readings, r.hour_mean, r.hours_present, r.weight_factor, r.nowcast, r.nowcast_aqi)
         for r in reports.nowcast_pm25(spark, folder).collect()
     }
     want = _nowcast_by_hand(NOWCAST_ROWS)
@@ -110,6 +124,7 @@ def test_nowcast_matches_definition(spark, scratch):
         assert (g[3] is None) == (w is None) and (g[4] is None) == (value is None), k
         if value is not None:
             assert g[3] == pytest.approx(w, rel=1e-12) and g[4] == pytest.approx(value, rel=1e-12), k
+        assert g[5] == pytest.approx(_pm25_index(value), abs=1e-9) if value is not None else g[5] is None, k
 
 
 def test_nowcast_worked_values(spark, scratch):
@@ -117,6 +132,8 @@ def test_nowcast_worked_values(spark, scratch):
     got = {(r.station_id, r.hour.hour): r for r in reports.nowcast_pm25(spark, folder).collect()}
     # 10:00 has 20 and 09:00 has 10: w = 10/20 = 0.5, (20 + 0.5 * 10) / 1.5.
     assert got[(1, 10)].nowcast == pytest.approx(25 / 1.5)
+    # Its index uses 16.6 in the 12.1-35.4 band: 49 / 23.3 * 4.5 + 51.
+    assert got[(1, 10)].nowcast_aqi == 60.46
     # 11:00 is the mean of two readings; 10:00 and 09:00 sit behind it.
     assert got[(1, 11)].hour_mean == 50.0
     assert got[(1, 11)].weight_factor == 0.5

@@ -225,3 +225,23 @@ def index_level(aqi: Column | str) -> Column:
         .when(a <= 200, F.lit(4))
         .otherwise(F.lit(5))
     )
+
+
+# The six EPA AQI categories, each with the highest index it covers (the last is open-ended).
+AQI_CATEGORIES = (
+    ("good", 50),
+    ("moderate", 100),
+    ("unhealthy_for_sensitive_groups", 150),
+    ("unhealthy", 200),
+    ("very_unhealthy", 300),
+    ("hazardous", None),
+)
+
+
+def aqi_category(aqi: Column | str) -> Column:
+    """EPA category name of an AQI value; NULL stays NULL."""
+    a = _col(aqi)
+    expr = F.when(a.isNull(), F.lit(None).cast("string"))
+    for name, top in AQI_CATEGORIES:
+        expr = expr.when(a <= F.lit(top), F.lit(name)) if top is not None else expr.otherwise(F.lit(name))
+    return expr

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airq.functions.aqi import BANDED_POLLUTANTS, band_id, index_level, sub_index
+from airq.functions.aqi import AQI_CATEGORIES, BANDED_POLLUTANTS, aqi_category, band_id, index_level, sub_index
 from airq.functions.numeric import round_half_even
 from airq.functions.timefns import epoch_seconds, month_label, seconds_between, truncate_to_hour
 from airq.operators import ordering
@@ -40,6 +40,20 @@ def daily_station_aqi(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def aqi_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and month (yyyy-MM): readings, readings with an AQI, and readings per EPA category.
+
+    One grouped aggregate with conditional counts, so each executor combines
+    its rows (the hub station's included) before the shuffle.
+    """
+    df = Inputs(spark, tables_dir).current_with_aqi()
+    category = aqi_category("calculated_aqi")
+    return df.groupBy("station_id", month_label("reading_time").alias("month")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count("calculated_aqi").alias("aqi_readings"),
+        *[F.count_if(category == F.lit(name)).alias(name) for name, _ in AQI_CATEGORIES],
+    )
+
 def monthly_pollutant_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station and month (yyyy-MM): readings and the mean of each concentration."""
     df = Inputs(spark, tables_dir).current_with_time()

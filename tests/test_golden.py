@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from airq.functions.aqi import default_bands, overall_aqi, sub_index
+from airq.functions.aqi import aqi_category, default_bands, overall_aqi, sub_index
 from airq.functions.numeric import round_half_even
 from airq.operators import cleaning, regression, scaling
 from airq.plans.features import build_features_from
@@ -213,3 +213,14 @@ def test_feature_job_golden(spark):
         assert a[0] == e[0]
         for x, y in zip(a[1:], e[1:]):
             assert (x is None and y is None) or math.isclose(x, y, abs_tol=5e-7), (a, e)
+
+
+def test_aqi_category_boundaries(spark):
+    values = [None, 0.0, 50.0, 51.0, 100.0, 100.01, 150.0, 151.0, 200.0, 201.0, 300.0, 301.0, 500.0]
+    df = spark.createDataFrame([(v,) for v in values], "a double")
+    got = [r[0] for r in df.select(aqi_category("a")).collect()]
+    assert got == [
+        None, "good", "good", "moderate", "moderate", "unhealthy_for_sensitive_groups",
+        "unhealthy_for_sensitive_groups", "unhealthy", "unhealthy", "very_unhealthy", "very_unhealthy",
+        "hazardous", "hazardous",
+    ]

@@ -39,3 +39,17 @@ def test_station_windows_are_not_single_partition(spark, small_dir):
 def test_merge_combines_before_the_shuffle(spark, small_dir):
     plan = _plan(readings.merge_reading_history(spark, small_dir))
     assert "partial_max" in plan
+
+
+def test_nowcast_windows_per_station_day_after_hourly_partials(spark, small_dir):
+    plan = _plan(reports.nowcast_pm25(spark, small_dir))
+    window_lines = [line for line in plan.split("\n") if "Window [" in line]
+    assert window_lines and all("_bucket" in line for line in window_lines)
+    assert "partial_avg" in plan
+    assert "SinglePartition" not in plan
+    assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_monthly_reports_combine_before_the_shuffle(spark, small_dir):
+    assert "partial_avg" in _plan(reports.station_pollutant_trend(spark, small_dir))
+    assert "partial_count" in _plan(reports.aqi_category_counts(spark, small_dir))

@@ -46,12 +46,20 @@ def _pm25_index(value):
     return None
 
 
+def _rank(r):
+    """Latest load first; between equal loads, larger values first, missing values last."""
+    def value(v):
+        return (0,) if v is None or (isinstance(v, float) and math.isnan(v)) else (1, v)
+
+    return (r[-1], *[value(v) for v in r[2:11]])
+
+
 def _current(rows):
     """Latest load per (station, key); date-only keys mean midnight; NaN is missing."""
     latest = {}
     for r in rows:
         key = r[1] if len(r[1]) > 10 else r[1] + " 00:00:00"
-        if (r[0], key) not in latest or r[-1] > latest[(r[0], key)][-1]:
+        if (r[0], key) not in latest or _rank(r) > _rank(latest[(r[0], key)]):
             latest[(r[0], key)] = r
     out = []
     for (station, key), r in latest.items():
@@ -203,3 +211,35 @@ def test_trend_matches_definition(spark, scratch):
     assert (line.months, line.first_month, line.last_month) == (4, "2023-11", "2024-03")
     assert got[(2, "pm2_5")].months == 1 and got[(2, "pm2_5")].r2 is None
     assert (1, "no") not in got
+
+
+def test_nowcast_random_readings_match_definition(spark, scratch):
+    # Made-up readings: random minutes over ten days, with NULL, NaN and negative values.
+    import random
+
+    rng = random.Random(11)
+    start = dt.datetime(2024, 2, 27)
+    rows = []
+    for station in (1, 2, 3):
+        for _ in range(150):
+            t = start + dt.timedelta(minutes=rng.randrange(10 * 24 * 60))
+            pick = rng.random()
+            value = None if pick < 0.1 else float("nan") if pick < 0.15 else round(rng.uniform(-5, 300), 2)
+            loaded = LOAD_2 if rng.random() < 0.2 else LOAD_1
+            rows.append(_row(station, t.strftime("%Y-%m-%d %H:%M:%S"), value, loaded_at=loaded))
+    folder = _write_history(spark, scratch, rows)
+    got = {
+        (r.station_id, r.hour): (r.readings, r.hour_mean, r.hours_present, r.weight_factor, r.nowcast)
+        for r in reports.nowcast_pm25(spark, folder).collect()
+    }
+    want = _nowcast_by_hand(rows)
+    assert set(got) == set(want)
+    assert sum(1 for v in want.values() if v[4] is not None) > 20
+    for k, (readings, mean, present, w, value) in want.items():
+        g = got[k]
+        assert g[0] == readings and g[2] == present, k
+        assert (g[1] is None) == (mean is None) and (g[3] is None) == (w is None), k
+        if mean is not None:
+            assert g[1] == pytest.approx(mean, rel=1e-12), k
+        if value is not None:
+            assert g[3] == pytest.approx(w, rel=1e-12) and g[4] == pytest.approx(value, rel=1e-9), k

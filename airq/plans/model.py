@@ -34,8 +34,7 @@ def complete(df: DataFrame) -> DataFrame:
 
 def split(df: DataFrame) -> DataFrame:
     """Complete feature rows with ``is_test`` (seeded 80/20 split)."""
-    rows = complete(df)
-    return rows.join(reg.holdout_split(rows.select("id"), "id", TEST_FRACTION, SEED), "id")
+    return reg.holdout_split(complete(df), "id", TEST_FRACTION, SEED)
 
 
 def holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -146,6 +146,17 @@ def test_holdout_sizes_and_repeatability(spark, n, k):
     assert len(a) == k and a == b and total == n
 
 
+
+@pytest.mark.parametrize("n,max_rank_rows", [(983, 1), (983, 40), (5000, 7), (5000, 1_000_000)])
+def test_holdout_zoom_matches_full_ranking(spark, n, max_rank_rows):
+    df = spark.range(1, n + 1)
+    hashes = df.select("id", F.xxhash64(F.lit(42), F.col("id")).alias("h")).collect()
+    k = math.ceil(0.2 * n)
+    want = {r["id"] for r in sorted(hashes, key=lambda r: (r["h"], r["id"]))[:k]}
+    split = regression.holdout_split(df, "id", 0.2, 42, max_rank_rows=max_rank_rows)
+    got = {r["id"] for r in split.where("is_test").collect()}
+    assert got == want and split.count() == n
+
 def _fit(spark, rows, cols):
     df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in cols) + ", y double")
     return regression.fit_linear(df, cols, "y")

@@ -382,3 +382,47 @@ def station_pollutant_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("slope_per_month") * 12).alias("slope_per_year"),
         "r2",
     )
+
+
+def aqi_episodes(
+    spark: SparkSession, tables_dir: str, threshold: float = 100.0, max_gap_seconds: int = 3 * 3600
+) -> DataFrame:
+    """Per station, pollution episodes: runs of consecutive readings with AQI above ``threshold``.
+
+    A run ends at a reading whose AQI is not above the threshold or is
+    missing, and at a hole of more than ``max_gap_seconds`` between two
+    consecutive readings.  Each run reports its first and last reading time,
+    its length in hours, its readings, and its peak and mean AQI.
+
+    A reading starts a run when it is high and its predecessor is not (or is
+    too far back); every high reading belongs to the latest start at or before
+    it.  Both the predecessor and that running latest start are windowed per
+    (station, day) with carry-over, and the runs are combined by a partial
+    aggregate, so one long episode of a busy station is still spread over
+    many tasks.
+    """
+    df = Inputs(spark, tables_dir).current_with_aqi().select("station_id", "reading_time", "calculated_aqi")
+    df = df.withColumn("_high", F.coalesce(F.col("calculated_aqi") > F.lit(threshold), F.lit(False)))
+    prev = ordering.previous_values(
+        df, ["station_id"], "reading_time", day_of(), ["reading_time", "_high"], prefix="_prev_"
+    )
+    gap = seconds_between("_prev_reading_time", "reading_time")
+    starts = F.col("_high") & (~F.coalesce(F.col("_prev__high"), F.lit(False)) | (gap > F.lit(max_gap_seconds)))
+    marked = prev.withColumn("_start", F.when(starts, F.col("reading_time")))
+    runs = ordering.running_max(marked, ["station_id"], "reading_time", day_of(), "_start", "_run")
+    episodes = runs.where(F.col("_high")).groupBy("station_id", "_run").agg(
+        F.min("reading_time").alias("started_at"),
+        F.max("reading_time").alias("ended_at"),
+        F.count(F.lit(1)).alias("readings"),
+        F.max("calculated_aqi").alias("peak_aqi"),
+        F.avg("calculated_aqi").alias("mean_aqi"),
+    )
+    return episodes.select(
+        "station_id",
+        "started_at",
+        "ended_at",
+        (seconds_between("started_at", "ended_at") / F.lit(3600)).alias("hours"),
+        "readings",
+        "peak_aqi",
+        "mean_aqi",
+    )

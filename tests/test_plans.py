@@ -30,6 +30,7 @@ def test_station_windows_are_not_single_partition(spark, small_dir):
         readings.aqi_change_rate(spark, small_dir),
         reports.rolling_24h_aqi(spark, small_dir),
         reports.reading_gaps(spark, small_dir),
+        reports.aqi_episodes(spark, small_dir),
     ):
         plan = _plan(df)
         assert "Window" in plan

@@ -1,4 +1,4 @@
-"""NowCast and monthly trend reports on small reading tables built here.
+"""NowCast, monthly trend and episode reports on small reading tables built here.
 
 Each case is checked against a plain-Python computation of the same
 definition over the same rows, and against a few values worked by hand.
@@ -243,3 +243,33 @@ def test_nowcast_random_readings_match_definition(spark, scratch):
             assert g[1] == pytest.approx(mean, rel=1e-12), k
         if value is not None:
             assert g[3] == pytest.approx(w, rel=1e-12) and g[4] == pytest.approx(value, rel=1e-9), k
+
+
+# Made-up readings: pm2_5 40-60 gives an AQI above 100, pm2_5 10 one below.
+# A run crosses midnight, a low reading breaks it, a four-hour hole breaks
+# the next, and a reading without any AQI breaks the last; station 2 is never high.
+EPISODE_ROWS = [
+    _row(1, "2024-01-01 22:00:00", 40.0),
+    _row(1, "2024-01-01 23:00:00", 50.0),
+    _row(1, "2024-01-02 00:30:00", 45.0),
+    _row(1, "2024-01-02 02:00:00", 10.0),
+    _row(1, "2024-01-02 03:00:00", 60.0),
+    _row(1, "2024-01-02 07:00:00", 60.0),
+    _row(1, "2024-01-02 08:00:00", None),
+    _row(1, "2024-01-02 09:00:00", 40.0),
+    _row(1, "2024-01-02", 40.0, loaded_at=LOAD_2),
+    _row(2, "2024-01-02 09:00:00", 10.0),
+]
+
+
+def test_aqi_episodes(spark, scratch):
+    folder = _write_history(spark, scratch, EPISODE_ROWS)
+    rows = reports.aqi_episodes(spark, folder).orderBy("station_id", "started_at").collect()
+    got = [(r.station_id, r.started_at.strftime("%d %H:%M"), r.ended_at.strftime("%d %H:%M"), r.hours, r.readings) for r in rows]
+    assert got == [
+        (1, "01 22:00", "02 00:30", 2.5, 4),
+        (1, "02 03:00", "02 03:00", 0.0, 1),
+        (1, "02 07:00", "02 07:00", 0.0, 1),
+        (1, "02 09:00", "02 09:00", 0.0, 1),
+    ]
+    assert all(r.peak_aqi > 100 and r.mean_aqi <= r.peak_aqi for r in rows)

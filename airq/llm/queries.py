@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airq.llm import chat, mixing, secrets, sharding, url_filter
+from airq.llm import chat, mixing, quality, secret_scan, sharding, url_filter
 from airq.llm.common import read_table
 
 SHARDS = 24
@@ -23,6 +23,11 @@ URL_RULES = (
 BLOCKED_SITES = ("adult-x", "ads-track", "casino-win", "cheap-pills", "free-bets", "spam-farm")
 
 
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts, distances from the language and verdict of every document."""
+    return quality.judge_quality(read_table(spark, tables_dir, "documents"))
+
+
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shard, slot and the shard after growing by one, for every document."""
     docs = read_table(spark, tables_dir, "documents")
@@ -37,16 +42,16 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and spans of secrets in every document."""
-    model = secrets.fit_markov(secrets.labelled_tokens(spark, read_table(spark, tables_dir, "benchmark")))
-    found = secrets.scan_secrets(read_table(spark, tables_dir, "documents"), model)
+    model = secret_scan.fit_markov(secret_scan.labelled_tokens(spark, read_table(spark, tables_dir, "benchmark")))
+    found = secret_scan.scan_secrets(read_table(spark, tables_dir, "documents"), model)
 
     def count(kind: str):
         return F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
 
     return found.select(
         "doc_id", count("assign"), count("access"), count("hex"),
-        F.sha2(secrets.describe_spans(F.col("base_spans")), 256).alias("base_sha256"),
-        secrets.describe_spans(F.array_sort(F.concat("base_spans", "random_spans"))).alias("spans"),
+        F.sha2(secret_scan.describe_spans(F.col("base_spans")), 256).alias("base_sha256"),
+        secret_scan.describe_spans(F.array_sort(F.concat("base_spans", "random_spans"))).alias("spans"),
     )
 
 

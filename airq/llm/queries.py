@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airq.llm import chat, mixing, quality, secret_scan, sharding, url_filter
+from airq.llm import chat, mixing, near_duplicates, quality, secret_scan, sharding, url_filter
 from airq.llm.common import read_table
 
 SHARDS = 24
@@ -55,6 +55,11 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near duplicates of every document."""
+    return near_duplicates.near_duplicate_classes(read_table(spark, tables_dir, "documents"))
+
+
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document the mix takes, with its source's size and target."""
     plan = mixing.mix_plan(read_table(spark, tables_dir, "documents"))

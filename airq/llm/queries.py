@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airq.llm import chat, mixing, near_duplicates, quality, secret_scan, sharding, url_filter
+from airq.llm import chat, mixing, near_duplicates, quality, repeated_passages, secret_scan, sharding, url_filter
 from airq.llm.common import read_table
 
 SHARDS = 24
@@ -40,6 +40,18 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return url_filter.judge_urls(pages, URL_RULES, url_filter.listed_hosts(pages, BLOCKED_SITES))
 
 
+def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document earlier ones already have, and a digest of what is left."""
+    cut = repeated_passages.remove_repeated_passages(read_table(spark, tables_dir, "documents"))
+    lengths = F.zip_with("starts", "ends", lambda start, end: (end - start).cast("bigint"))
+    return cut.select(
+        "doc_id", "n_bytes",
+        F.aggregate(lengths, F.lit(0).cast("bigint"), lambda sum_, n: sum_ + n).alias("n_removed"),
+        F.size("starts").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and spans of secrets in every document."""
     model = secret_scan.fit_markov(secret_scan.labelled_tokens(spark, read_table(spark, tables_dir, "benchmark")))

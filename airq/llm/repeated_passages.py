@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from airq.llm.common import written
 from airq.llm.suffix_array import suffix_array
 
-CHUNK_BYTES = 4 << 20
-CHUNKS_PER_BUCKET = 2  # a bucket gets the keys of about as much text
+CHUNK_BYTES = 2 << 20
+CHUNKS_PER_BUCKET = 4  # a bucket gets the keys of about as much text
 LENGTH = 50
 GRAM = 16  # bytes of a hashed string; a power of two below the length
 NO_ID = np.iinfo(np.int64).max
@@ -172,17 +172,26 @@ def _order_ids(doc_ids: list) -> np.ndarray:
     return np.array([NO_ID if i is None else int(i) for i in doc_ids], np.int64)
 
 
-def _earlier_strings(texts: list[bytes], firsts: np.ndarray) -> list[np.ndarray]:
-    """For each string of each text, the least of ``firsts`` over the texts that have it."""
-    data = np.frombuffer(b"".join(texts), np.uint8)
+def _repeated(data: np.ndarray) -> np.ndarray:
+    """Where a string of ``LENGTH`` bytes starts whose hash comes up twice or more."""
+    powers = np.multiply.accumulate(np.full(len(data), _BASE, np.uint64))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_VALUES[data] * powers)])
+    inverse = np.multiply.accumulate(np.full(len(data), pow(_BASE, -1, 2**64), np.uint64))
+    hashes = (sums[LENGTH:] - sums[:-LENGTH]) * inverse[: len(data) - LENGTH + 1]
+    _, found, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+    return np.append(counts[found] > 1, np.zeros(LENGTH - 1, bool))
+
+
+def _least_by_string(texts: list[bytes], firsts: np.ndarray) -> np.ndarray:
+    """For each string of the texts, one after the other, the least of ``firsts`` over the texts that have it."""
     sizes = np.array([len(t) for t in texts])
     # Texts are kept apart by a symbol that no byte has.
-    apart = np.insert(data.astype(np.int64) + 1, np.cumsum(sizes)[:-1], 0)
+    apart = np.insert(np.frombuffer(b"".join(texts), np.uint8).astype(np.uint16) + 1, np.cumsum(sizes)[:-1], 0)
     of_text = np.repeat(np.arange(len(texts)), sizes + 1)[:-1]
-    ends = np.cumsum(sizes + 1) - 1
+    inside = np.arange(len(apart)) + LENGTH < np.cumsum(sizes + 1)[of_text]
     order = suffix_array(apart)
-    order = order[order + LENGTH <= ends[of_text[order]]]
-    strings = np.lib.stride_tricks.sliding_window_view(apart.astype(np.uint16), LENGTH)
+    order = order[inside[order]]
+    strings = np.lib.stride_tricks.sliding_window_view(apart, LENGTH)
     new = np.ones(len(order), bool)
     for at in range(1, len(order), _BLOCK):
         part = order[at - 1 : at + _BLOCK]
@@ -190,6 +199,34 @@ def _earlier_strings(texts: list[bytes], firsts: np.ndarray) -> list[np.ndarray]
     least = np.minimum.reduceat(firsts[of_text[order]], np.flatnonzero(new))
     found = np.full(len(apart), NO_ID)
     found[order] = least[np.cumsum(new) - 1]
+    return found[inside]
+
+
+def _earlier_strings(texts: list[bytes], firsts: np.ndarray) -> list[np.ndarray]:
+    """For each string of each text, the least of ``firsts`` over the texts that have it.
+
+    Only stretches of strings that seem to come up again go into the suffix
+    array, and equal stretches go there once.
+    """
+    whole = b"".join(texts)
+    data, sizes = np.frombuffer(whole, np.uint8), np.array([len(t) for t in texts])
+    ends, of_text = np.cumsum(sizes), np.repeat(np.arange(len(texts)), sizes)
+    found = firsts[of_text]
+    again = _repeated(data) & (np.arange(len(data)) + LENGTH <= ends[of_text])
+    new = again & ~np.concatenate([[False], again[:-1] & (of_text[1:] == of_text[:-1])])
+    starts = np.flatnonzero(new)
+    if len(starts):
+        counts = np.add.reduceat(again, starts, dtype=int)
+        numbers: dict[bytes, int] = {}
+        stretch = np.array([
+            numbers.setdefault(whole[a : a + n + LENGTH - 1], len(numbers)) for a, n in zip(starts.tolist(), counts.tolist())
+        ])
+        least = np.full(len(numbers), NO_ID)
+        np.minimum.at(least, stretch, firsts[of_text[starts]])
+        by_string = _least_by_string(list(numbers), least)
+        lengths = np.array([len(t) - LENGTH + 1 for t in numbers])
+        within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        found[again] = by_string[np.repeat((np.cumsum(lengths) - lengths)[stretch], counts) + within]
     return [found[end - size : end - LENGTH + 1] for end, size in zip(ends, sizes)]
 
 

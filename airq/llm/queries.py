@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airq.llm import chat, mixing, near_duplicates, quality, repeated_passages, secret_scan, sharding, url_filter
+from airq.llm import chat, decontamination, mixing, near_duplicates, quality, repeated_passages, secret_scan, sharding, similar_lines, url_filter
 from airq.llm.common import read_table
 
 SHARDS = 24
@@ -52,6 +52,12 @@ def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and how much of it occurs."""
+    docs, items = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    return decontamination.find_benchmark_items(docs, items)
+
+
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and spans of secrets in every document."""
     model = secret_scan.fit_markov(secret_scan.labelled_tokens(spark, read_table(spark, tables_dir, "benchmark")))
@@ -72,6 +78,15 @@ def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates.near_duplicate_classes(read_table(spark, tables_dir, "documents"))
 
 
+def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines with a word every document has, and how many are like an earlier line."""
+    docs = read_table(spark, tables_dir, "documents")
+    lines = similar_lines.repeated_lines(docs).groupBy(F.col("doc_id").alias("id"))
+    counts = lines.agg(F.count(F.lit(1)).alias("n_lines"), F.count_if("repeated").alias("n_repeated"))
+    joined = docs.select("doc_id").join(counts, F.col("doc_id").eqNullSafe(F.col("id")), "left")
+    return joined.select("doc_id", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_lines", "n_repeated")])
+
+
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document the mix takes, with its source's size and target."""
     plan = mixing.mix_plan(read_table(spark, tables_dir, "documents"))

@@ -60,11 +60,14 @@ def _pieces(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         at = end
 
 
-def hash_words(texts: Sequence[str | None]) -> Iterator[tuple[int, Words]]:
-    """Word hashes of ``texts`` in blocks of about a megabyte; each with the index of its first text."""
+def hash_words(texts: Sequence[str | None], table: bytes | None = None) -> Iterator[tuple[int, Words]]:
+    """Word hashes of ``texts`` in blocks of about a megabyte; each with the index of its first text.
+
+    ``table`` maps the bytes of the texts first, as in ``bytes.translate``.
+    """
     first, held, size = 0, [], 0
     for i, text in enumerate(texts):
-        data = (text or "").encode("utf-8", "replace")
+        data = (text or "").encode("utf-8", "replace").translate(table)
         held.append(data)
         size += len(data) + 1
         if size >= BLOCK_BYTES or i == len(texts) - 1:

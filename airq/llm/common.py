@@ -42,6 +42,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
 
 
+def row_key() -> Column:
+    """A hash that tells documents apart by id and text, also where ids are null or repeated."""
+    return F.xxhash64("doc_id", "text")
+
+
 def hash_unit(*keys: Column) -> Column:
     """A number strictly between 0 and 1 drawn from a hash of ``keys``."""
     return (F.shiftrightunsigned(F.xxhash64(*keys), 11) + F.lit(0.5)) / F.lit(float(2**53))

@@ -4,7 +4,7 @@ Benchmark items are TF-IDF vectors over their own words, with document
 frequencies counted over the whole corpus.  A randomised singular value
 decomposition of these vectors gives the latent space.  Every passage of every
 document is folded into it and compared with all items by cosine.  Passages
-that come close are then compared word by word: most of an item has to occur
+that come close, and are not much shorter vectors than the item, are then compared word by word: most of an item has to occur
 in order, or half of it together with its end, where the answer stands.
 """
 
@@ -18,11 +18,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airq.llm.common import row_key
 from airq.llm.words import hash_words
 
 BLOCK = 16  # words; a passage is three blocks, and one begins at each block
 RANK = 256
 _PART = 1 << 13  # words looked up at once
+COMMON = 0.05  # words in a larger share of documents tell nothing, unless an item has few others
+FEW_WORDS = 5
 
 # Case and ASCII punctuation don't count.
 _PLAIN = bytes(
@@ -83,6 +86,17 @@ def word_weights(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     return np.log((1 + frequency[-1]) / (1 + frequency[:-1])) + 0.01
 
 
+def telling_words(items: Items, weights: np.ndarray) -> np.ndarray:
+    """Which words of the vocabulary are not common, or belong to an item with few that aren't."""
+    telling = weights >= np.log(1 / COMMON)
+    kept = telling.copy()
+    for words in items.words:
+        at = np.unique(_look_up(items.vocabulary, words))
+        if telling[at].sum() < FEW_WORDS:
+            kept[at] = True
+    return kept
+
+
 def latent_space(benchmark: DataFrame, vocabulary: np.ndarray, weights: np.ndarray, rank: int = RANK) -> np.ndarray:
     """Leading right singular vectors of the items' TF-IDF matrix, one column each.
 
@@ -100,7 +114,8 @@ def latent_space(benchmark: DataFrame, vocabulary: np.ndarray, weights: np.ndarr
             for batch in batches:
                 for _, words in hash_words(batch["text"].tolist(), _PLAIN):
                     for a, b in zip(words.starts, words.starts[1:]):
-                        at, times = np.unique(_look_up(vocabulary, words.hashes[a:b]), return_counts=True)
+                        at = _look_up(vocabulary, words.hashes[a:b])
+                        at, times = np.unique(at[at < len(vocabulary)], return_counts=True)
                         row = times * weights[at]
                         row /= max(np.linalg.norm(row), 1e-12)
                         product = row @ basis[at]
@@ -169,10 +184,13 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, limits: Limits =
     if not items.ids:
         return docs.sparkSession.createDataFrame([], schema)
     weights = word_weights(docs, items.vocabulary)
-    space = latent_space(benchmark.where("text IS NOT NULL"), items.vocabulary, weights)
-    table = (weights[:, None] * space).astype(np.float32)
-    vectors = np.stack([table[_look_up(items.vocabulary, words)].sum(axis=0) for words in items.words])
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+    kept = telling_words(items, weights)
+    vocabulary, weights = items.vocabulary[kept], weights[kept]
+    table = (weights[:, None] * latent_space(benchmark, vocabulary, weights)).astype(np.float32)
+    places = [_look_up(vocabulary, words) for words in items.words]
+    vectors = np.stack([table[at[at < len(vocabulary)]].sum(axis=0) for at in places])
+    sizes = np.maximum(np.linalg.norm(vectors, axis=1), 1e-12)
+    vectors /= sizes[:, None]
 
     def share(item: np.ndarray, passage: np.ndarray) -> float:
         found = common_words(item, passage) / len(item)
@@ -183,10 +201,10 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, limits: Limits =
         for batch in batches:
             ids = batch["doc_id"].tolist()
             for offset, words in hash_words(batch["text"].tolist(), _PLAIN):
-                first, found = _passages(_look_up(items.vocabulary, words.hashes), words.starts, table)
-                lengths = np.maximum(np.linalg.norm(found, axis=1), 1e-12)
+                first, found = _passages(_look_up(vocabulary, words.hashes), words.starts, table)
+                least = np.maximum(np.linalg.norm(found, axis=1)[:, None], sizes) * limits.cosine
                 best: dict[tuple[int, int], float] = {}
-                for passage, item in np.argwhere(found @ vectors.T >= limits.cosine * lengths[:, None]).tolist():
+                for passage, item in np.argwhere(found @ vectors.T >= least).tolist():
                     text = int(np.searchsorted(words.starts, first[passage], side="right")) - 1
                     own = items.words[item]
                     begin = max(words.starts[text], first[passage] - len(own))
@@ -201,5 +219,6 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, limits: Limits =
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item; all columns stay."""
-    found = find_benchmark_items(docs, benchmark, limits).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti")
+    found = find_benchmark_items(docs.select(row_key().alias("doc_id"), "text"), benchmark, limits)
+    found = found.select(F.col("doc_id").alias("__key")).distinct()
+    return docs.join(found, row_key() == F.col("__key"), "left_anti")

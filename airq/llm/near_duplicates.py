@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airq.llm.common import written
+from airq.llm.common import row_key, written
 from airq.llm.graph import connected_components
 from airq.llm.words import Words, hash_words, mix
 
@@ -192,3 +192,16 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
         .join(roots.withColumnRenamed("node", "leader"), "leader", "left")
         .select("doc_id", F.coalesce("root", "leader", "doc_id").alias("class_id"))
     )
+
+
+def keep_one_of_each_class(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """The document with the least doc_id of each class of near duplicates, with all columns.
+
+    Of repeated rows one stays.  Documents without a word have no duplicates
+    but those of the same id and text.
+    """
+    keyed = docs.withColumn("__key", row_key())
+    classes = near_duplicate_classes(keyed.select(F.col("__key").alias("doc_id"), "text"), least)
+    ids = keyed.select("doc_id", "__key").join(classes.withColumnRenamed("doc_id", "__key").distinct(), "__key")
+    firsts = ids.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__key")).alias("first"))
+    return keyed.join(firsts.select("first.__key"), "__key", "left_semi").dropDuplicates(["__key"]).drop("__key")

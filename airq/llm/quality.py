@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airq.llm.common import WORD, written
+from airq.llm.common import WORD, row_key, written
 
 # The most common words of each language.
 COMMON_WORDS = {
@@ -206,3 +206,10 @@ def judge_quality(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
             "language", "class_distance", "word_distance",
         )
     )
+
+
+def drop_poor_documents(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """The rows of ``docs`` that :func:`judge_quality` keeps, with all columns."""
+    judged = judge_quality(docs.select(F.xxhash64(row_key(), "lang").alias("doc_id"), "text", "lang"), limits)
+    kept = judged.where("kept").select(F.col("doc_id").alias("__key"))
+    return docs.join(kept, F.xxhash64(row_key(), "lang") == F.col("__key"), "left_semi")

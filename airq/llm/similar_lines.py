@@ -17,7 +17,7 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airq.llm.common import broadcast_up_to, dense_array, written
+from airq.llm.common import WORD, broadcast_up_to, dense_array, written
 
 SIMILARITY = 0.8
 RARITY_BUCKETS = 1 << 16
@@ -99,7 +99,9 @@ def repeated_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     repeat a doc_id should have the same text.
     """
     rarity = word_rarity(docs)
-    words = _lines(docs).select(*AT, _ordered_words(F.col("text"), rarity).alias("set")).where(F.size("set") > 0)
+    # A condition on the set itself would make Spark build it twice.
+    written_on = _lines(docs).where(F.col("text").rlike(WORD))
+    words = written_on.select(*AT, _ordered_words(F.col("text"), rarity).alias("set"))
 
     def add_bit(bits: Column, word: Column) -> Column:
         return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(word, F.lit(64)).cast("int")))

@@ -23,6 +23,7 @@ from airq.llm.words import hash_words
 
 BLOCK = 16  # words; a passage is three blocks, and one begins at each block
 RANK = 256
+ROW_GROUPS = 16
 _PART = 1 << 13  # words looked up at once
 COMMON = 0.05  # words in a larger share of documents tell nothing, unless an item has few others
 FEW_WORDS = 5
@@ -97,6 +98,14 @@ def telling_words(items: Items, weights: np.ndarray) -> np.ndarray:
     return kept
 
 
+def _add_rows(group: pd.DataFrame) -> pd.DataFrame:
+    """Sum the parts of each matrix row."""
+    sums: dict[int, np.ndarray] = {}
+    for row, values in zip(group["row"], group["values"]):
+        sums[row] = sums.get(row, 0) + np.frombuffer(values)
+    return pd.DataFrame({"row": list(sums), "values": [values.tobytes() for values in sums.values()]})
+
+
 def latent_space(benchmark: DataFrame, vocabulary: np.ndarray, weights: np.ndarray, rank: int = RANK) -> np.ndarray:
     """Leading right singular vectors of the items' TF-IDF matrix, one column each.
 
@@ -123,14 +132,13 @@ def latent_space(benchmark: DataFrame, vocabulary: np.ndarray, weights: np.ndarr
                             total += np.outer(product, product)
                         else:
                             total[at] += np.outer(row, product)
-            yield pd.DataFrame({"row": np.arange(len(total)), "values": list(total)})
+            yield pd.DataFrame({"row": np.arange(len(total)), "values": [row.tobytes() for row in total]})
 
-        parts = benchmark.select("text").mapInPandas(part, "row bigint, values array<double>")
-        sums = parts.select("row", F.posexplode("values").alias("column", "value")).groupBy("row", "column").agg(F.sum("value"))
-        found = sums.toPandas().to_numpy()
-        total = np.zeros((basis.shape[1] if squared else len(vocabulary), basis.shape[1]))
-        total[found[:, 0].astype(int), found[:, 1].astype(int)] = found[:, 2]
-        return total
+        parts = benchmark.select("text").mapInPandas(part, "row bigint, values binary")
+        sums = parts.groupBy(F.pmod("row", F.lit(ROW_GROUPS))).applyInPandas(_add_rows, parts.schema)
+        # One row of rank numbers for each word of the benchmark.
+        found = sorted((row["row"], row["values"]) for row in sums.collect())
+        return np.stack([np.frombuffer(values) for _, values in found])
 
     random = np.random.default_rng(17).standard_normal((len(vocabulary), rank))
     basis, _ = np.linalg.qr(multiply(random, squared=False))
@@ -186,7 +194,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, limits: Limits =
     weights = word_weights(docs, items.vocabulary)
     kept = telling_words(items, weights)
     vocabulary, weights = items.vocabulary[kept], weights[kept]
-    table = (weights[:, None] * latent_space(benchmark, vocabulary, weights)).astype(np.float32)
+    table = (weights[:, None] * latent_space(benchmark, vocabulary, weights, min(RANK, len(items.ids)))).astype(np.float32)
     places = [_look_up(vocabulary, words) for words in items.words]
     vectors = np.stack([table[at[at < len(vocabulary)]].sum(axis=0) for at in places])
     sizes = np.maximum(np.linalg.norm(vectors, axis=1), 1e-12)

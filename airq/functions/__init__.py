@@ -1,51 +1 @@
-"""Column expressions: time keys, numeric helpers, AQI bands and feed payloads."""
-
-from airq.functions.aqi import (
-    BANDED_POLLUTANTS,
-    DEFAULT_BANDS,
-    BandTable,
-    band_id,
-    bands_from_table,
-    default_bands,
-    overall_aqi,
-    scheme_aqi,
-    sub_index,
-)
-from airq.functions.numeric import (
-    clip,
-    fill_missing,
-    log1p_guarded,
-    nan_to_null,
-    round_half_even,
-)
-from airq.functions.timefns import (
-    epoch_seconds,
-    epoch_to_timestamp,
-    normalize_key,
-    parse_key,
-    time_parts,
-    timestamp_key,
-)
-
-__all__ = [
-    "BANDED_POLLUTANTS",
-    "DEFAULT_BANDS",
-    "BandTable",
-    "band_id",
-    "bands_from_table",
-    "clip",
-    "default_bands",
-    "epoch_seconds",
-    "epoch_to_timestamp",
-    "fill_missing",
-    "log1p_guarded",
-    "nan_to_null",
-    "normalize_key",
-    "overall_aqi",
-    "parse_key",
-    "round_half_even",
-    "scheme_aqi",
-    "sub_index",
-    "time_parts",
-    "timestamp_key",
-]
+"""Column expressions."""

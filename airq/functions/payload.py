@@ -1,9 +1,10 @@
 """Column expressions over the JSON body of a feed response.
 
-Bodies are parsed with the declared :data:`airq.schemas.PAYLOAD` schema in
-permissive mode, so a bad body never fails a task: text that is not valid JSON
-lands in a corrupt-record field and is classified instead of raised.  The bare
-token ``NaN`` is accepted as a number and then treated as missing.
+A body is parsed in two steps with declared schemas.  The first takes the body
+as a whole and leaves the elements of ``list`` as text; the second types one
+element.  A bad body never fails a task but is classified, and a mistyped
+element spoils only itself.  The bare token ``NaN`` is accepted as a number and
+then treated as missing.
 """
 
 from __future__ import annotations
@@ -13,47 +14,48 @@ from pyspark.sql import functions as F
 
 from airq.functions.numeric import nan_to_null
 from airq.functions.timefns import epoch_to_timestamp
-from airq.schemas import CONCENTRATIONS, CORRUPT_FIELD, PAYLOAD
+from airq.schemas import CONCENTRATIONS, PAYLOAD_BODIES, PAYLOAD_ELEMENT
 
-JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT_FIELD,
-    "allowNonNumericNumbers": "true",
-}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+# Numbers that the JSON parser takes along with NaN, but that no JSON text may hold.
+INFINITE = r"[\[:,]\s*[+-]?(Infinity|INF)\s*[\],}]"
 
 # Why a response yields no reading, in the order the checks apply.
 REJECT_REASONS = ("status", "null_body", "malformed", "no_list", "empty_list", "no_dt")
 
 
 def parse_body(body: Column | str) -> Column:
-    """Parse a response body into the payload struct (never raises)."""
+    """The body as a struct whose ``list`` holds each element's text; NULL if it isn't one JSON object."""
     b = F.col(body) if isinstance(body, str) else body
-    return F.from_json(b, PAYLOAD, JSON_OPTIONS)
+    # Inside brackets, text after the object makes the whole invalid or adds elements.
+    bodies = F.from_json(F.concat(F.lit("["), b, F.lit("]")), PAYLOAD_BODIES, JSON_OPTIONS)
+    single = F.get(F.filter(F.array(bodies), lambda found: F.size(found) == 1), 0)
+    return F.when(~b.rlike(INFINITE), F.get(single, 0))
+
+
+def parse_element(element: Column) -> Column:
+    """Type the text of one list element."""
+    return F.from_json(element, PAYLOAD_ELEMENT, JSON_OPTIONS)
 
 
 def first_element(payload: Column) -> Column:
     """The first element of ``list``; NULL for a missing or empty list."""
-    return F.get(payload.getField("list"), 0)
+    return parse_element(F.get(payload.getField("list"), 0))
 
 
-def reject_reason(status: Column, body: Column, payload: Column) -> Column:
+def reject_reason(status: Column, body: Column, payload: Column, first: Column) -> Column:
     """First reason a response gives no reading, or NULL when it is a reading."""
-    lst = payload.getField("list")
+    elements = payload.getField("list")
     return (
         F.when(status.isNull() | (status != F.lit(200)), F.lit("status"))
         .when(body.isNull(), F.lit("null_body"))
-        .when(payload.isNull() | payload.getField(CORRUPT_FIELD).isNotNull(), F.lit("malformed"))
-        .when(lst.isNull(), F.lit("no_list"))
-        .when(F.size(lst) == F.lit(0), F.lit("empty_list"))
-        .when(first_element(payload).getField("dt").isNull(), F.lit("no_dt"))
+        .when(payload.isNull(), F.lit("malformed"))
+        .when(elements.isNull(), F.lit("no_list"))
+        .when(F.size(elements) == F.lit(0), F.lit("empty_list"))
+        .when(first.getField("dt").isNull(), F.lit("no_dt"))
     )
 
 
-def is_reading(status: Column, body: Column, payload: Column) -> Column:
-    """True when the response yields a reading."""
-    return reject_reason(status, body, payload).isNull()
-
-
 def element_columns(element: Column, with_time: bool = False) -> dict[str, Column]:
     """Typed columns of one list element: dt, aqi_index and the concentrations.
 
@@ -62,7 +64,7 @@ def element_columns(element: Column, with_time: bool = False) -> dict[str, Colum
     comps = element.getField("components")
     cols: dict[str, Column] = {
         "dt": element.getField("dt"),
-        "aqi_index": element.getField("main").getField("aqi"),
+        "aqi_index": element.getField("main").getField("aqi").cast("bigint"),
     }
     if with_time:
         cols["reading_time"] = epoch_to_timestamp(element.getField("dt"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airq.functions.payload import element_columns, first_element, parse_body, reject_reason
+from airq.functions.payload import element_columns, first_element, parse_body, parse_element, reject_reason
 from airq.functions.timefns import epoch_to_timestamp, timestamp_key
 from airq.operators.cleaning import keep_successful, latest_per_key
 from airq.schemas import CONCENTRATIONS, RAW_KEY, VALUE_COLUMNS
@@ -26,9 +26,8 @@ def classify(responses: DataFrame) -> DataFrame:
     """
     status, body = F.col("status_code"), F.col("body")
     parsed = F.when(status == F.lit(200), parse_body(body))
-    return responses.withColumn("_p", parsed).withColumn(
-        "_reason", reject_reason(status, body, F.col("_p"))
-    ).drop("_p")
+    rows = responses.withColumn("_p", parsed).withColumn("_e", first_element(F.col("_p")))
+    return rows.withColumn("_reason", reject_reason(status, body, F.col("_p"), F.col("_e"))).drop("_p", "_e")
 
 
 def readings(responses: DataFrame, carry: tuple[str, ...] = ("seq", "station_id"), with_time: bool = False) -> DataFrame:
@@ -37,9 +36,9 @@ def readings(responses: DataFrame, carry: tuple[str, ...] = ("seq", "station_id"
     ``carry`` columns of the response are kept in front.  With ``with_time``,
     ``reading_time`` (UTC time of dt) follows ``dt``.
     """
-    ok = keep_successful(responses).withColumn("_p", parse_body("body"))
-    fields = element_columns(first_element(F.col("_p")), with_time=with_time)
-    reason = reject_reason(F.col("status_code"), F.col("body"), F.col("_p"))
+    ok = keep_successful(responses).withColumn("_p", parse_body("body")).withColumn("_e", first_element(F.col("_p")))
+    fields = element_columns(F.col("_e"), with_time=with_time)
+    reason = reject_reason(F.col("status_code"), F.col("body"), F.col("_p"), F.col("_e"))
     rec = F.struct(reason.alias("_reason"), *[e.alias(n) for n, e in fields.items()])
     chosen = F.filter(F.array(rec), lambda r: r["_reason"].isNull())
     return ok.select(*carry, F.inline(chosen)).drop("_reason")
@@ -48,9 +47,8 @@ def readings(responses: DataFrame, carry: tuple[str, ...] = ("seq", "station_id"
 def all_elements(responses: DataFrame, carry: tuple[str, ...] = ("seq", "station_id")) -> DataFrame:
     """One typed row per list element with a dt, with its 0-based ``position``."""
     ok = keep_successful(responses).withColumn("_p", parse_body("body"))
-    valid = F.col("_p").isNotNull() & F.col("_p._corrupt_body").isNull()
-    elements = F.when(valid, F.col("_p.list"))
-    exploded = ok.select(*carry, F.posexplode(elements).alias("position", "_e"))
+    exploded = ok.select(*carry, F.posexplode("_p.list").alias("position", "_text"))
+    exploded = exploded.withColumn("_e", parse_element(F.col("_text")))
     fields = element_columns(F.col("_e"), with_time=True)
     out = exploded.select(*carry, F.col("position").cast("int").alias("position"), *[e.alias(n) for n, e in fields.items()])
     return out.where(F.col("dt").isNotNull())

@@ -70,13 +70,14 @@ def quarantined(responses: DataFrame) -> DataFrame:
 
 
 def quarantine_bad_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write every response that yields no reading to its own table, with its reason.
+    """Write every response that yields no reading to its own table, and ingest the others.
 
-    Returns the quarantine table read back; good rows go on to ingest.
+    Returns the quarantine table; the readings are in the keyed table beside it.
     """
-    path = new_output_path(spark, "quarantine")
-    quarantined(Inputs(spark, tables_dir).responses).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    base, responses = new_output_path(spark, "quarantine"), Inputs(spark, tables_dir).responses
+    quarantined(responses).write.parquet(f"{base}/rejected")
+    ingest(spark, responses, raw_table(f"{base}/readings"))
+    return spark.read.parquet(f"{base}/rejected")
 
 
 def response_status_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -195,7 +196,7 @@ def rebuild_raw_from_all_sources(spark: SparkSession, tables_dir: str) -> DataFr
 
     Per (station_id, timestamp_str) the most recent arrival wins: ``loaded_at``
     for a history row, ``requested_at`` for a feed reading; on equal times the
-    feed wins, then the greater value tuple.  ``source`` and ``arrived_at``
+    feed wins, then the higher seq, then the greater value tuple.  ``source`` and ``arrived_at``
     tell where each row came from.
     """
     inputs = Inputs(spark, tables_dir)
@@ -206,13 +207,15 @@ def rebuild_raw_from_all_sources(spark: SparkSession, tables_dir: str) -> DataFr
         *VALUE_COLUMNS,
         F.col("requested_at").alias("arrived_at"),
         F.lit(1).alias("_rank"),
+        "seq",
         F.lit("feed").alias("source"),
     )
     hist = inputs.current.select(
-        *RAW_KEY, *VALUE_COLUMNS, F.col("loaded_at").alias("arrived_at"), F.lit(0).alias("_rank"), F.lit("history").alias("source")
+        *RAW_KEY, *VALUE_COLUMNS, F.col("loaded_at").alias("arrived_at"), F.lit(0).alias("_rank"),
+        F.lit(None).cast("bigint").alias("seq"), F.lit("history").alias("source")
     )
     both = parsed.unionByName(hist)
-    won = latest_per_key(both, RAW_KEY, ["arrived_at", "_rank"], [*VALUE_COLUMNS, "source"])
+    won = latest_per_key(both, RAW_KEY, ["arrived_at", "_rank", "seq"], [*VALUE_COLUMNS, "source"])
     return won.select(*RAW_KEY, *VALUE_COLUMNS, "source", "arrived_at")
 
 

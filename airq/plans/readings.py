@@ -15,14 +15,30 @@ from airq.functions.numeric import fill_missing, log1p_guarded, round_half_even
 from airq.functions.timefns import normalize_key, parse_key, time_parts, timestamp_key
 from airq.operators import cleaning, ordering, scaling
 from airq.plans.common import Inputs, with_aqi, with_reading_time
-from airq.schemas import CONCENTRATIONS, RAW_KEY, VALUE_COLUMNS
+from airq.schemas import CONCENTRATIONS, RAW_KEY, READING_HISTORY, VALUE_COLUMNS
+from airq.session import new_output_path
+from airq.sources import store
 
 QUANTILE_PROBS = (0.01, 0.5, 0.99)
 
 
 def merge_reading_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current raw table from the load history (latest load per normalized key wins)."""
-    return Inputs(spark, tables_dir).current
+    """The load history merged into a new keyed table (latest load per normalized key wins)."""
+    table = merged_table(new_output_path(spark, "merged_history"))
+    return store_merged(spark, Inputs(spark, tables_dir).current, table)
+
+
+def merged_table(path: str) -> store.KeyedTable:
+    """The merged raw table at ``path``, one row per station and reading time."""
+    return store.KeyedTable(
+        path=path, schema=READING_HISTORY, key=RAW_KEY, order_type="timestamp_ntz", partition=store.key_period()
+    )
+
+
+def store_merged(spark: SparkSession, loads: DataFrame, table: store.KeyedTable) -> DataFrame:
+    """Upsert ``loads`` into the merged table, where the latest load wins; return the table."""
+    store.upsert(spark, loads, table, order="loaded_at")
+    return store.read_table(spark, table)
 
 
 def read_raw_table(spark: SparkSession, tables_dir: str) -> DataFrame:

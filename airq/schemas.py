@@ -1,7 +1,7 @@
 """Declared schemas of every table the jobs read or write.
 
 Nothing is inferred: readers pass these schemas to Spark, and the JSON payload
-of a feed response is parsed with :data:`PAYLOAD`.
+of a feed response is parsed with :data:`PAYLOAD_BODIES` and :data:`PAYLOAD_ELEMENT`.
 """
 
 from __future__ import annotations
@@ -74,18 +74,12 @@ COMPONENTS = T.StructType([T.StructField(c, T.DoubleType()) for c in CONCENTRATI
 PAYLOAD_ELEMENT = T.StructType(
     [
         T.StructField("dt", T.LongType()),
-        T.StructField("main", T.StructType([T.StructField("aqi", T.LongType())])),
+        T.StructField("main", T.StructType([T.StructField("aqi", T.DoubleType())])),
         T.StructField("components", COMPONENTS),
     ]
 )
-# Name of the field that receives the text of a body that is not valid JSON.
-CORRUPT_FIELD = "_corrupt_body"
-PAYLOAD = T.StructType(
-    [
-        T.StructField("list", T.ArrayType(PAYLOAD_ELEMENT)),
-        T.StructField(CORRUPT_FIELD, T.StringType()),
-    ]
-)
+# Bodies with the elements of their list left as text.
+PAYLOAD_BODIES = T.ArrayType(T.StructType([T.StructField("list", T.ArrayType(T.StringType()))]))
 
 # Scaled model inputs in feature-table order.
 FEATURE_SOURCES = (

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from airq.operators.cleaning import normalize_names
 from airq.schemas import TABLE_SCHEMAS
 
 # Stored types that may be read as the declared type without loss.
@@ -47,10 +48,14 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
 
     The stored schema comes from the file footers (no data is sampled); the
     returned DataFrame is read with ``schema`` so column order and types are
-    exactly the declared ones.
+    exactly the declared ones.  Stored names may differ from the declared ones
+    in case and surrounding blanks; names that thereby collide are an error.
     """
-    stored = spark.read.format(fmt).load(path).schema
-    check_schema(stored, schema, path)
+    stored = spark.read.format(fmt).load(path)
+    named = normalize_names(stored)
+    check_schema(named.schema, schema, path)
+    if named.columns != stored.columns:
+        return named.select(*[named[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
     return spark.read.format(fmt).schema(schema).load(path)
 
 

@@ -151,9 +151,16 @@ def status_report_stream(
     return _start(stream, handle, checkpoint, available_now)
 
 
+def _read_report(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
+    """The report at ``path``, which is made first if no batch has written it yet."""
+    empty = spark.createDataFrame([], _with_part(schema))
+    empty.write.mode("ignore").partitionBy(store.PART_COL).parquet(path)
+    return spark.read.schema(_with_part(schema)).parquet(path).drop(store.PART_COL)
+
+
 def read_status_report(spark: SparkSession, base: str) -> DataFrame:
     _, path = status_tables(base)
-    return spark.read.schema(_with_part(STATUS_REPORT)).parquet(path).drop(store.PART_COL)
+    return _read_report(spark, STATUS_REPORT, path)
 
 
 # ---------------------------------------------------------------- hourly windows
@@ -205,7 +212,7 @@ def hourly_readings_stream(
 
 def read_hourly_report(spark: SparkSession, base: str) -> DataFrame:
     _, path = hourly_tables(base)
-    return spark.read.schema(_with_part(HOURLY_REPORT)).parquet(path).drop(store.PART_COL)
+    return _read_report(spark, HOURLY_REPORT, path)
 
 
 # ---------------------------------------------------------------- alerts

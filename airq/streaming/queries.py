@@ -16,11 +16,12 @@ from airq.session import new_output_path
 from airq.sources import store
 from airq.streaming import jobs
 
-RESPONSES_FILE = "api_responses.parquet"
+# As a pattern, the name stands for one file as well as for a folder of them.
+RESPONSES = "api_responses.parque[t]"
 
 
 def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jobs.read_responses(spark, tables_dir, RESPONSES_FILE)
+    return jobs.read_responses(spark, f"{tables_dir.rstrip('/')}/{RESPONSES}")
 
 
 def ingest_responses_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

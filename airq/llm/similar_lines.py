@@ -3,7 +3,8 @@
 A line is the set of its words.  With all words in one order, rare ones first,
 two lines that share most words also share one near the start of both.  So
 lines meet under the first few words, and what follows these words, the lengths
-and a bitmap of each line rule out most pairs before their words are compared.
+and a bitmap of each line rule out most pairs, and larger bitmaps most of the
+rest, before their words are compared.
 
 Lines first meet only the earliest line under a word.  Those that it doesn't
 settle then meet all earlier ones, so a large group of like lines costs one
@@ -12,6 +13,7 @@ comparison a line and not one a pair.
 
 from __future__ import annotations
 
+import functools
 import json
 
 from pyspark.sql import Column, DataFrame
@@ -22,41 +24,49 @@ from airq.llm.common import WORD, broadcast_up_to, dense_array, written
 SIMILARITY = 0.8
 RARITY_BUCKETS = 1 << 16
 BROADCAST_LINES = 2_000_000
+SKETCH_LONGS = 16
 WHITE_SPACE = "\t\x0b\x0c\r"
 AT = ["doc_id", "line"]
 
 
+def _split(text: Column, white_space: str = WHITE_SPACE) -> Column:
+    """Words of a text, and an empty string for each space too many."""
+    # Most texts have no white space but spaces, and finding that out is cheaper than translate.
+    other = functools.reduce(Column.__or__, [F.contains(text, F.lit(c)) for c in white_space])
+    return F.split(F.when(other, F.translate(text, white_space, " " * len(white_space))).otherwise(text), " ")
+
+
 def _words(line: Column) -> Column:
     """Distinct words of a line."""
-    spaced = F.translate(line, WHITE_SPACE, " " * len(WHITE_SPACE))
-    return F.array_remove(F.array_distinct(F.split(spaced, " ")), "")
+    return F.array_remove(F.array_distinct(_split(line)), "")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
 
 
-def _bucket(word: Column) -> Column:
-    return F.pmod(F.xxhash64(word), F.lit(RARITY_BUCKETS)).cast("int")
+def _bucket(word_hash: Column) -> Column:
+    return word_hash.bitwiseAND(F.lit(RARITY_BUCKETS - 1)).cast("int")
 
 
 def word_rarity(docs: DataFrame) -> list[int]:
     """How common the words of each hash bucket are, on a scale of powers of two."""
-    words = docs.select(F.explode(F.split(F.translate("text", WHITE_SPACE + "\n", " " * 5), " ")).alias("word"))
-    counts = words.groupBy(_bucket(F.col("word")).alias("index")).agg(F.count(F.lit(1)).alias("value"))
+    words = docs.select(F.explode(_split(F.col("text"), WHITE_SPACE + "\n")).alias("word"))
+    counts = words.groupBy(_bucket(F.xxhash64("word")).alias("index")).agg(F.count(F.lit(1)).alias("value"))
     scale = counts.select("index", F.floor(F.log2("value")).cast("int").alias("value"))
     return list(dense_array(scale, RARITY_BUCKETS, F.lit(0)).first()["values"])
 
 
 def _ordered_words(line: Column, rarity: list[int]) -> Column:
     """The words as numbers, hashes headed by how common the word is, in rising order."""
-    scale = F.from_json(F.lit(json.dumps(rarity)), "array<int>")
+    scale = F.from_json(F.lit(json.dumps(rarity)), "array<bigint>")
+    hashes = F.array_distinct(F.transform(_split(line), lambda word: F.xxhash64(word)))
+    hashes = F.array_remove(hashes, F.xxhash64(F.lit("")))
 
-    def number(word: Column) -> Column:
-        common = F.shiftleft(F.get(scale, _bucket(word)).cast("bigint"), 57)
-        return common.bitwiseOR(F.shiftrightunsigned(F.xxhash64(F.lit(1), word), 7))
+    def number(word_hash: Column) -> Column:
+        return F.shiftleft(F.get(scale, _bucket(word_hash)), 57).bitwiseOR(F.shiftrightunsigned(word_hash, 7))
 
-    return F.array_sort(F.transform(_words(line), number))
+    return F.sort_array(F.transform(hashes, number))
 
 
 def _enough(shared: Column, a: Column, b: Column, least: float) -> Column:
@@ -77,13 +87,45 @@ def _may_match(x: str, y: str, least: float) -> Column:
     return _enough(shared, words, other_words, least)
 
 
+def _sketches(lines: DataFrame) -> DataFrame:
+    """``at`` and a quarter of the words of each line, by hash, as bits of SKETCH_LONGS numbers."""
+    words = lines.select("at", F.explode(_split(F.col("text"))).alias("word")).where("word <> ''")
+    sampled = words.select("at", F.xxhash64("word").alias("hash")).where(F.col("hash").bitwiseAND(F.lit(3)) == 0)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright("hash", 2).bitwiseAND(F.lit(63)).cast("int"))
+    part = F.pmod(F.shiftright("hash", 8), F.lit(SKETCH_LONGS))
+    bits = [F.bit_or(F.when(part == i, bit).otherwise(F.lit(0).cast("bigint"))) for i in range(SKETCH_LONGS)]
+    return sampled.groupBy("at").agg(*[b.alias(f"bits{i}") for i, b in enumerate(bits)])
+
+
+def _close(pairs: DataFrame, lines: DataFrame, least: float) -> DataFrame:
+    """``pairs`` without those whose sketches show too many words that only one line has."""
+    sketches = written(_sketches(lines), "line-sketches")
+    names = [c for c in sketches.columns if c != "at"]
+    x = sketches.toDF("later", *[f"x_{c}" for c in names])
+    y = sketches.toDF("earlier", *[f"y_{c}" for c in names])
+
+    def only(own: str, other: str) -> Column:
+        return sum(F.bit_count(F.col(f"{own}_{c}").bitwiseAND(F.bitwise_not(f"{other}_{c}"))) for c in names)
+
+    words, other_words = F.col("later_words"), F.col("earlier_words")
+    shared = F.least(words - only("x", "y"), other_words - only("y", "x"))
+    # A line without a sampled word has no sketch and stays.
+    both = pairs.join(x, "later", "left").join(y, "earlier", "left").na.fill(0)
+    return written(both.where(_enough(shared, words, other_words, least)).select("later", "earlier"), "close-lines")
+
+
+def _of_pairs(lines: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Rows of ``lines`` that are in ``pairs``."""
+    needed = written(pairs.select("later").union(pairs.select("earlier")).distinct().toDF("at"), "paired-lines")
+    return lines.join(broadcast_up_to(needed, BROADCAST_LINES), "at", "left_semi")
+
+
 def _matched(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
     """Later lines of ``pairs`` whose words do match the earlier line's."""
     pairs = written(pairs.distinct(), "line-pairs")
-    needed = written(pairs.select("later").union(pairs.select("earlier")).distinct().toDF("at"), "line-pairs")
-    lines = _lines(docs).select(F.struct(*AT).alias("at"), "text")
-    texts = written(lines.join(broadcast_up_to(needed, BROADCAST_LINES), "at", "left_semi"), "line-texts")
-    sides = texts.dropDuplicates(["at"]).select("at", _words(F.col("text")).alias("set"))
+    lines = written(_of_pairs(_lines(docs).select(F.struct(*AT).alias("at"), "text"), pairs), "line-texts")
+    pairs = _close(pairs, lines, least)
+    sides = _of_pairs(lines, pairs).dropDuplicates(["at"]).select("at", _words(F.col("text")).alias("set"))
     both = pairs.join(sides.toDF("later", "x"), "later").join(sides.toDF("earlier", "y"), "earlier")
     shared = F.size(F.array_intersect("x", "y"))
     return written(both.where(_enough(shared, F.size("x"), F.size("y"), least)).select(F.col("later").alias("at")).distinct(), "matched-lines")
@@ -125,7 +167,10 @@ def repeated_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     def pairs(later: DataFrame, earlier: DataFrame) -> DataFrame:
         close = (F.col("x.word") == F.col("y.word")) & (F.col("x.at") > F.col("y.at")) & _may_match("x", "y", least)
         met = later.alias("x").join(earlier.alias("y"), close)
-        return met.select(F.col("x.at").alias("later"), F.col("y.at").alias("earlier"))
+        return met.select(
+            F.col("x.at").alias("later"), F.col("x.words").alias("later_words"),
+            F.col("y.at").alias("earlier"), F.col("y.words").alias("earlier_words"),
+        )
 
     matched = _matched(pairs(meets, heads), docs, least)
     open_ = meets.join(matched, "at", "left_anti")

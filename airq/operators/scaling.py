@@ -5,14 +5,11 @@ column) comes back to the driver, like an MLlib estimator's ``fit``.  Applying
 the fitted values is a narrow projection with literals, so the scaled table is
 produced without a join and without another shuffle.
 
-Exact quantiles use ``percentile`` only when a distinct-count check bounds
-the value map it keeps in one final task.  Otherwise the order statistics are
-found by zooming histograms: one aggregate counts the values of each column in
-equal-width buckets, only the bucket that holds a wanted rank is kept, and the
-zoom repeats inside it until the bucket is small or holds one value.  Every
-pass is a partial aggregate whose result has at most a few thousand rows per
-wanted rank; the final small buckets are numbered with a window whose size is
-bounded.  A global sort of all values remains as the last resort.
+Exact quantiles come from zooming histograms: one aggregate counts the values
+of each column in buckets between its minimum and maximum, the bucket that holds
+a wanted rank is kept, and the zoom repeats inside it until one value is left.
+Every pass is a partial aggregate whose result has at most a few thousand rows
+per wanted rank, at any size of the table.
 """
 
 from __future__ import annotations
@@ -20,11 +17,10 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airq.functions.numeric import clip
-from airq.operators.ordering import global_row_number
 
 Ranges = dict[str, tuple[float | None, float | None]]
 
@@ -93,204 +89,66 @@ def _lerp(a: float, b: float, t: float) -> float:
     return b - diff * (1 - t) if t >= 0.5 else a + diff * t
 
 
-# Above this many distinct values per column, exact quantiles are found by a
-# distributed sort instead of ``percentile``'s single in-memory value map.
-MAX_DISTINCT_IN_MEMORY = 200_000
+HISTOGRAM_BUCKETS = 4096
+
+
+def _intervals(held: Sequence[tuple[str, float, float]]) -> Column:
+    """The (column, low, high) of ``held`` that a row's ``name`` and ``value`` fall into, else NULL."""
+    found = F.lit(None)
+    for name, low, high in held:
+        inside = (F.col("name") == name) & F.col("value").between(F.lit(low), F.lit(high))
+        found = F.when(inside, F.struct(F.lit(low).alias("low"), F.lit(high).alias("high"))).otherwise(found)
+    return found
 
 
 def exact_quantiles(
-    df: DataFrame, cols: Sequence[str], probs: Sequence[float], max_distinct: int = MAX_DISTINCT_IN_MEMORY
+    df: DataFrame, cols: Sequence[str], probs: Sequence[float], buckets: int = HISTOGRAM_BUCKETS
 ) -> dict[str, list[float | None]]:
     """Exact quantiles of each column, linear between order statistics at (m - 1)p.
 
-    NULLs are ignored; a column without values gives NULL quantiles.  One
-    pass counts values and estimates distinct values per column; when every
-    column has few distinct values (the map ``percentile`` keeps has a proven
-    bound) one more aggregate finishes the job, otherwise the values are sorted
-    across the cluster and only the needed order statistics are fetched.
+    NULL and NaN are ignored; a column without values gives NULL quantiles.
+    ``df`` is read once per pass, so it should be a stored table.  The least and
+    the greatest value of an interval always get buckets of their own, so every
+    pass narrows the search; three or four passes are usual.
     """
-    stats = df.agg(
-        *[F.count(c).alias(c) for c in cols],
-        *[F.approx_count_distinct(c, 0.05).alias(f"{c}__ndv") for c in cols],
-        *[F.min(F.col(c).cast("double")).alias(f"{c}__min") for c in cols],
-        *[F.max(F.col(c).cast("double")).alias(f"{c}__max") for c in cols],
-    ).first()
-    m = {c: stats[c] for c in cols}
-    if max(stats[f"{c}__ndv"] for c in cols) * 1.2 <= max_distinct:
-        row = df.agg(
-            *[F.percentile(F.col(c).cast("double"), list(probs)).alias(c) for c in cols]
-        ).first()
-        return {c: (list(row[c]) if m[c] else [None] * len(probs)) for c in cols}
-    ranges = {c: (stats[f"{c}__min"], stats[f"{c}__max"]) for c in cols}
-    zoomed = _zoomed_quantiles(df, cols, probs, m, ranges)
-    return zoomed if zoomed is not None else _sorted_quantiles(df, cols, probs, m)
-
-
-# Buckets per histogram pass, rows a final bucket may hold, and passes tried
-# before falling back to the global sort.
-HISTOGRAM_BUCKETS = 4096
-MAX_BUCKET_ROWS = 2_000_000
-MAX_ZOOM_PASSES = 8
-
-
-def _interpolate(
-    cols: Sequence[str], probs: Sequence[float], m: dict[str, int], value_at: dict[tuple[str, int], float]
-) -> dict[str, list[float | None]]:
-    out: dict[str, list[float | None]] = {}
-    for c in cols:
-        if not m[c]:
-            out[c] = [None] * len(probs)
-            continue
-        qs = []
+    stacked = ", ".join(f"'{c}', nanvl(cast(`{c}` as double), null)" for c in cols)
+    values = df.selectExpr(f"stack({len(cols)}, {stacked}) as (name, value)").where("value is not null")
+    whole = values.groupBy("name").agg(F.count("value").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
+    columns = {r["name"]: r for r in whole.collect()}
+
+    # Per wanted (column, rank from 0): the interval that holds it and its rank in there.
+    search = {}
+    for c, r in columns.items():
         for p in probs:
-            lo, hi, frac = _positions(m[c], p)
-            qs.append(_lerp(value_at[(c, lo)], value_at[(c, hi)], frac))
-        out[c] = qs
-    return out
-
-
-def _range_of(value: Column, col_index: Column, ranges: list[tuple[int, float, float]]) -> Column:
-    """Index into ``ranges`` of the (column, closed value interval) that holds a value."""
-    expr = None
-    for g, (ci, lo, hi) in enumerate(ranges):
-        cond = (col_index == F.lit(ci)) & value.between(F.lit(lo), F.lit(hi))
-        expr = F.when(cond, F.lit(g)) if expr is None else expr.when(cond, F.lit(g))
-    return expr
-
-
-def _pick(ranges: list[tuple[int, float, float]], g: Column, what: int) -> Column:
-    expr = None
-    for i, r in enumerate(ranges):
-        expr = F.when(g == F.lit(i), F.lit(r[what])) if expr is None else expr.when(g == F.lit(i), F.lit(r[what]))
-    return expr
-
-
-def _zoomed_quantiles(
-    df: DataFrame,
-    cols: Sequence[str],
-    probs: Sequence[float],
-    m: dict[str, int],
-    ranges: dict[str, tuple[float | None, float | None]],
-    buckets: int = HISTOGRAM_BUCKETS,
-    max_rows: int = MAX_BUCKET_ROWS,
-    max_passes: int = MAX_ZOOM_PASSES,
-) -> dict[str, list[float | None]] | None:
-    """Exact quantiles by zooming histograms; None when the zoom does not converge.
-
-    Each wanted order statistic (column, 0-based rank) keeps a closed value
-    interval known to hold it, its rank inside that interval and the number of
-    values there.  Intervals of one column are either equal or disjoint, since
-    they are buckets of the same monotone bucketing, so every value belongs to
-    at most one interval per pass.
-    """
-    index = {c: i for i, c in enumerate(cols)}
-    stacked_cols = ", ".join(f"{index[c]}, cast(`{c}` as double)" for c in cols)
-    long = df.selectExpr(f"stack({len(cols)}, {stacked_cols}) as (_ci, _v)").where(F.col("_v").isNotNull())
-    v, ci = F.col("_v"), F.col("_ci")
-
-    # state per wanted order statistic: [low, high, rank inside, values inside]
-    state: dict[tuple[str, int], list] = {}
-    for c in cols:
-        if m[c]:
-            for p in probs:
-                lo, hi, _ = _positions(m[c], p)
-                for r in (lo, hi):
-                    state[(c, r)] = [ranges[c][0], ranges[c][1], r, m[c]]
-    value_at: dict[tuple[str, int], float] = {}
-
-    for _ in range(max_passes):
-        for key, (lo, hi, _, _) in state.items():
-            if key not in value_at and lo == hi:
-                value_at[key] = lo
-        wide = {k: s for k, s in state.items() if k not in value_at and s[3] > max_rows}
-        if not wide:
-            break
-        ids = sorted({(index[c], s[0], s[1]) for (c, _), s in wide.items()})
-        g = F.col("_g")
-        low, width = _pick(ids, g, 1), _pick(ids, g, 2) - _pick(ids, g, 1)
-        bucket = F.least(F.floor((v - low) / width * F.lit(float(buckets))), F.lit(buckets - 1))
-        hist = (
-            long.withColumn("_g", _range_of(v, ci, ids))
-            .where(g.isNotNull())
-            .groupBy("_g", bucket.alias("_b"))
-            .agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
-            .collect()
+            for rank in _positions(r["n"], p)[:2]:
+                search[c, rank] = (r["low"], r["high"], rank)
+    while held := sorted({(c, low, high) for (c, _), (low, high, _) in search.items() if low < high}):
+        low, high = F.col("at.low"), F.col("at.high")
+        share = (F.col("value") - low) / (high - low)
+        inner = F.least(F.floor(share * (buckets - 2)), F.lit(buckets - 3)) + 1
+        bucket = F.when(F.col("value") == low, 0).when(F.col("value") == high, buckets - 1).otherwise(inner)
+        counted = (
+            values.withColumn("at", _intervals(held)).where("at is not null")
+            .groupBy("name", "at", bucket.alias("bucket"))
+            .agg(F.count("value").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
         )
-        per_range: dict[int, list] = {}
-        for row in hist:
-            per_range.setdefault(row["_g"], []).append(row)
-        for (c, r), s in wide.items():
-            rows = sorted(per_range[ids.index((index[c], s[0], s[1]))], key=lambda row: row["_b"])
-            before = 0
-            for row in rows:
-                if s[2] < before + row["_n"]:
-                    state[(c, r)] = [row["_lo"], row["_hi"], s[2] - before, row["_n"]]
+        histograms: dict[tuple, list] = {}
+        for r in sorted(counted.collect(), key=lambda r: r["bucket"]):
+            histograms.setdefault((r["name"], r["at"]["low"], r["at"]["high"]), []).append(r)
+        for (c, rank), (lowest, highest, left) in search.items():
+            for r in histograms.get((c, lowest, highest), []):
+                if left < r["n"]:
+                    search[c, rank] = (r["low"], r["high"], left)
                     break
-                before += row["_n"]
-    for key, (lo, hi, _, _) in state.items():
-        if key not in value_at and lo == hi:
-            value_at[key] = lo
-
-    rest = {k: s for k, s in state.items() if k not in value_at}
-    if any(s[3] > max_rows for s in rest.values()):
-        return None
-    if rest:
-        ids = sorted({(index[c], s[0], s[1]) for (c, _), s in rest.items()})
-        g = F.col("_g")
-        numbered = (
-            long.withColumn("_g", _range_of(v, ci, ids))
-            .where(g.isNotNull())
-            .withColumn("_rn", F.row_number().over(Window.partitionBy("_g").orderBy("_v")))
-        )
-        wanted = {}
-        for (c, r), s in rest.items():
-            wanted.setdefault((ids.index((index[c], s[0], s[1])), s[2] + 1), []).append((c, r))
-        cond = None
-        for gi, rn in wanted:
-            term = (g == F.lit(gi)) & (F.col("_rn") == F.lit(rn))
-            cond = term if cond is None else cond | term
-        for row in numbered.where(cond).select("_g", "_rn", "_v").collect():
-            for key in wanted[(row["_g"], row["_rn"])]:
-                value_at[key] = row["_v"]
-    return _interpolate(cols, probs, m, value_at)
-
-
-def _sorted_quantiles(
-    df: DataFrame, cols: Sequence[str], probs: Sequence[float], m: dict[str, int]
-) -> dict[str, list[float | None]]:
-    """Exact quantiles from a global sort of all values (no per-column memory bound)."""
-    wanted: dict[str, set[int]] = {c: set() for c in cols}
-    for c in cols:
-        if m[c]:
-            for p in probs:
-                lo, hi, _ = _positions(m[c], p)
-                wanted[c].update((lo, hi))
-    if not any(wanted.values()):
-        return {c: [None] * len(probs) for c in cols}
-
-    # Column i's values occupy global positions after the values of columns 0..i-1.
-    index = {c: i for i, c in enumerate(cols)}
-    stacked = ", ".join(f"{index[c]}, cast(`{c}` as double)" for c in cols)
-    long = df.selectExpr(f"stack({len(cols)}, {stacked}) as (_ci, _v)").where(F.col("_v").isNotNull())
-    numbered = global_row_number(long, ["_ci", "_v"], "_pos")
-    start = 0
-    conds = []
-    for c in cols:
-        for r in sorted(wanted[c]):
-            conds.append((F.col("_ci") == index[c]) & (F.col("_pos") == start + r + 1))
-        start += m[c]
-    cond = conds[0]
-    for extra in conds[1:]:
-        cond = cond | extra
-    picked = numbered.where(cond).select("_ci", "_pos", "_v").collect()
-
-    start_of = {}
-    start = 0
-    for c in cols:
-        start_of[c] = start
-        start += m[c]
-    value_at = {(cols[r["_ci"]], r["_pos"] - start_of[cols[r["_ci"]]] - 1): r["_v"] for r in picked}
-    return _interpolate(cols, probs, m, value_at)
+                left -= r["n"]
+
+    def quantile(c: str, p: float) -> float | None:
+        if c not in columns:
+            return None
+        lower, upper, weight = _positions(columns[c]["n"], p)
+        return _lerp(search[c, lower][0], search[c, upper][0], weight)
+
+    return {c: [quantile(c, p) for p in probs] for c in cols}
 
 
 def approx_quantiles(

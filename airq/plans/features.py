@@ -34,6 +34,9 @@ from airq.sources import csv_export, store
 
 CAP_PROBS = (0.01, 0.99)
 UNSCALED_FEATURES = ("co", "no2", "o3", "no_log", "so2_log", "nh3_log", "calculated_aqi", "aqi_change_rate")
+UNSCALED_TABLE_COLUMNS = (
+    "id", "co", "no2", "o3", "hour", "day", "month", LABEL, "aqi_change_rate", "no_log", "so2_log", "nh3_log",
+)
 FEATURE_COLUMNS = [f.name for f in FEATURES.fields]
 
 
@@ -121,6 +124,17 @@ def build_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read_table(spark, table)
 
 
+def unscaled_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feature rows before scaling, for models that need none and for fitting the scaler anew.
+
+    Ids are those of :func:`build_features`.  Nothing is filled or capped.
+    """
+    inputs = Inputs(spark, tables_dir)
+    numbered = numbered_features(inputs.current, inputs.bands)
+    kept = cleaning.drop_columns(numbered, [*RAW_KEY, "reading_time"])
+    return cleaning.select_columns(kept, UNSCALED_TABLE_COLUMNS)
+
+
 def winsorize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three skewed scaled features capped at their exact 1% and 99% quantiles."""
     df, _ = feature_frame(spark, tables_dir)

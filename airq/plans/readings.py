@@ -141,14 +141,14 @@ def column_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def minmax_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each concentration of the current readings scaled to [0, 1] by its own range."""
-    df = Inputs(spark, tables_dir).current.select(*RAW_KEY, *CONCENTRATIONS)
+    df = merge_reading_history(spark, tables_dir).select(*RAW_KEY, *CONCENTRATIONS)
     ranges = scaling.fit_ranges(df, CONCENTRATIONS)
     return scaling.minmax_scale(df, CONCENTRATIONS, ranges)
 
 
 def column_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact 1%, 50% and 99% quantiles of each concentration over current readings."""
-    df = Inputs(spark, tables_dir).current.select(*CONCENTRATIONS)
+    df = merge_reading_history(spark, tables_dir).select(*CONCENTRATIONS)
     qs = scaling.exact_quantiles(df, CONCENTRATIONS, QUANTILE_PROBS)
     rows = [(c, *qs[c]) for c in CONCENTRATIONS]
     return spark.createDataFrame(rows, "column_name string, q01 double, q50 double, q99 double")

@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airq.functions.aqi import AQI_CATEGORIES, BANDED_POLLUTANTS, aqi_category, band_id, index_level, sub_index
+from airq.functions.aqi import AQI_CATEGORIES, BANDED_POLLUTANTS, BandTable, aqi_category, band_id, index_level, sub_index
 from airq.functions.numeric import round_half_even
-from airq.functions.timefns import epoch_seconds, month_label, seconds_between, truncate_to_hour
+from airq.functions.timefns import epoch_seconds, month_label, parse_key, seconds_between, truncate_to_hour
 from airq.operators import ordering
-from airq.plans.common import Inputs, day_of
+from airq.operators.cleaning import merge_history
+from airq.plans.common import Inputs, day_of, with_aqi
 from airq.schemas import CONCENTRATIONS, RAW_KEY
 
 WHITESPACE_EDGES = r"^\s+|\s+$"
@@ -426,3 +427,35 @@ def aqi_episodes(
         "peak_aqi",
         "mean_aqi",
     )
+
+
+def restated_months(history: DataFrame, bands: BandTable) -> DataFrame:
+    """Mean AQI per station and month as known when the month ended, next to today's.
+
+    The first view of a month merges only the loads made before the next month
+    began.  ``restated`` tells whether any reading's AQI was added, removed or
+    changed since.
+    """
+    month = F.trunc(F.to_date(parse_key("timestamp_str")), "month")
+    in_time = F.col("loaded_at") < F.add_months(month, 1).cast("timestamp_ntz")
+
+    def view(loads: DataFrame, aqi: str) -> DataFrame:
+        return with_aqi(merge_history(loads), bands, aqi).select("station_id", "timestamp_str", aqi)
+
+    first = view(history.where(in_time), "first_aqi").withColumn("known", F.lit(True))
+    both = view(history, "current_aqi").join(first, ["station_id", "timestamp_str"], "left")
+    differs = ~F.col("first_aqi").eqNullSafe(F.col("current_aqi"))
+    return both.groupBy("station_id", month.alias("month")).agg(
+        F.count("known").alias("first_readings"),
+        F.count(F.lit(1)).alias("current_readings"),
+        F.count_if(F.col("known") & differs).alias("corrected_readings"),
+        F.avg("first_aqi").alias("first_mean_aqi"),
+        F.avg("current_aqi").alias("current_mean_aqi"),
+        F.bool_or(differs).alias("restated"),
+    )
+
+
+def restated_monthly_aqi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and month, how late loads and corrections changed the mean AQI."""
+    inputs = Inputs(spark, tables_dir)
+    return restated_months(inputs.history, inputs.bands)

@@ -66,34 +66,13 @@ def test_minmax_scale_constant_and_null(spark):
     assert got == [0.0, 0.0, None]
 
 
-@pytest.mark.parametrize("max_distinct", [scaling.MAX_DISTINCT_IN_MEMORY, 0])
-def test_exact_quantiles_both_paths(spark, max_distinct):
-    df = spark.createDataFrame([(0.0,), (1.0,), (2.0,), (3.0,), (100.0,), (None,)], "x double")
-    (lo, hi), = [scaling.exact_quantiles(df, ["x"], [0.01, 0.99], max_distinct)["x"]]
-    assert lo == pytest.approx(0.04, abs=1e-12)
-    assert hi == pytest.approx(96.12, abs=1e-12)
-
-
-def test_exact_quantiles_large_distinct_paths_match_numpy(spark):
-    rng = np.random.default_rng(7)
-    a = rng.normal(size=500).round(3)
-    b = rng.exponential(size=500)
-    rows = [(float(x), float(y) if i % 9 else None) for i, (x, y) in enumerate(zip(a, b))]
-    df = spark.createDataFrame(rows, "a double, b double")
-    probs = [0.01, 0.5, 0.99]
-    got = scaling.exact_quantiles(df, ["a", "b"], probs, max_distinct=0)
-    fast = scaling.exact_quantiles(df, ["a", "b"], probs)
-    bvals = np.array([r[1] for r in rows if r[1] is not None])
-    assert got["a"] == pytest.approx(list(np.quantile(a, probs)), rel=1e-12)
-    assert got["b"] == pytest.approx(list(np.quantile(bvals, probs)), rel=1e-12)
-    assert fast["b"] == pytest.approx(got["b"], rel=1e-12)
-    fallback = scaling._sorted_quantiles(df, ["a", "b"], probs, {"a": len(a), "b": len(bvals)})
-    assert fallback["a"] == pytest.approx(got["a"], rel=1e-15)
-    assert fallback["b"] == pytest.approx(got["b"], rel=1e-15)
+def test_exact_quantiles_by_hand(spark):
+    df = spark.createDataFrame([(0.0,), (1.0,), (2.0,), (3.0,), (100.0,), (None,), (float("nan"),)], "x double")
+    assert scaling.exact_quantiles(df, ["x"], [0.01, 0.99])["x"] == pytest.approx([0.04, 96.12], abs=1e-12)
 
 
-@pytest.mark.parametrize("buckets,max_rows", [(4, 3), (16, 50), (4096, 2_000_000)])
-def test_exact_quantiles_zoom_path_matches_numpy(spark, buckets, max_rows):
+@pytest.mark.parametrize("buckets", [4, 16, 4096])
+def test_exact_quantiles_match_numpy(spark, buckets):
     rng = np.random.default_rng(11)
     # A third of the values repeat one number, the rest are heavy-tailed, and some are missing.
     a = np.concatenate([np.full(300, 0.25), rng.lognormal(size=600), -rng.exponential(size=100)])
@@ -101,18 +80,15 @@ def test_exact_quantiles_zoom_path_matches_numpy(spark, buckets, max_rows):
     rows = [(float(x), float(y) if i % 13 else None) for i, (x, y) in enumerate(zip(a, b))]
     df = spark.createDataFrame(rows, "a double, b double")
     probs = [0.0, 0.01, 1 / 3, 0.5, 0.99, 1.0]
-    m = {"a": len(a), "b": sum(1 for r in rows if r[1] is not None)}
     bvals = np.array([r[1] for r in rows if r[1] is not None])
-    ranges = {"a": (float(a.min()), float(a.max())), "b": (float(bvals.min()), float(bvals.max()))}
-    got = scaling._zoomed_quantiles(df, ["a", "b"], probs, m, ranges, buckets=buckets, max_rows=max_rows)
-    assert got is not None
+    got = scaling.exact_quantiles(df, ["a", "b"], probs, buckets)
     assert got["a"] == pytest.approx(list(np.quantile(a, probs)), rel=1e-15, abs=0)
     assert got["b"] == pytest.approx(list(np.quantile(bvals, probs)), rel=1e-15, abs=0)
 
 
 def test_exact_quantiles_empty_and_constant_columns(spark):
     df = spark.createDataFrame([(None, 2.0)] * 5, "a double, b double")
-    got = scaling.exact_quantiles(df, ["a", "b"], [0.01, 0.99], max_distinct=0)
+    got = scaling.exact_quantiles(df, ["a", "b"], [0.01, 0.99])
     assert got == {"a": [None, None], "b": [2.0, 2.0]}
 
 

@@ -14,7 +14,7 @@ from collections import defaultdict
 import pytest
 
 from airq.functions.aqi import DEFAULT_BANDS
-from airq.plans import reports
+from airq.plans import features, reports
 from airq.schemas import AQI_BANDS, CONCENTRATIONS, READING_HISTORY
 
 LOAD_1 = dt.datetime(2024, 3, 1)
@@ -273,3 +273,35 @@ def test_aqi_episodes(spark, scratch):
         (1, "02 09:00", "02 09:00", 0.0, 1),
     ]
     assert all(r.peak_aqi > 100 and r.mean_aqi <= r.peak_aqi for r in rows)
+
+
+def test_restated_months_by_hand(spark, scratch):
+    early = dt.datetime(2024, 1, 31, 23, 59)
+    late = dt.datetime(2024, 2, 1)  # the first instant that is too late for January
+    rows = [
+        _row(1, "2024-01-05 10:00:00", 12.0, early),
+        _row(1, "2024-01-05 10:00:00", 0.0, late),  # corrected from 50 to 0
+        _row(1, "2024-01-06", 12.0, early),
+        _row(1, "2024-01-07 10:00:00", 6.0, late),  # added
+        _row(2, "2024-01-05 10:00:00", 12.0, early),
+        _row(2, "2024-01-05 10:00:00", 12.0, late),  # loaded again with the same value
+        _row(2, "2024-01-06 10:00:00", None, late),  # added without an AQI
+        _row(3, "2024-01-05 10:00:00", 12.0, late),
+    ]
+    got = reports.restated_monthly_aqi(spark, _write_history(spark, scratch, rows)).orderBy("station_id").collect()
+    january = dt.date(2024, 1, 1)
+    assert [tuple(r) for r in got] == [
+        (1, january, 2, 3, 1, 50.0, 25.0, True),
+        (2, january, 1, 2, 0, 50.0, 50.0, False),
+        (3, january, 0, 1, 0, None, 50.0, True),
+    ]
+
+
+def test_unscaled_table_scales_to_the_feature_table(spark, small_dir):
+    unscaled = features.unscaled_feature_table(spark, small_dir)
+    assert unscaled.columns == [
+        "id", "co", "no2", "o3", "hour", "day", "month", "calculated_aqi", "aqi_change_rate", "no_log", "so2_log", "nh3_log",
+    ]
+    rebuilt, _ = features.scale_and_cap(unscaled)
+    expected = features.build_features(spark, small_dir)
+    assert sorted(rebuilt.select(expected.columns).collect(), key=lambda r: r["id"]) == sorted(expected.collect(), key=lambda r: r["id"])

@@ -9,6 +9,7 @@ from airq.session import new_output_path
 
 # A word is a run of characters other than space, tab, newline, \v, \f and \r.
 WORD = r"[^\x20\x09-\x0D]+"
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -21,10 +22,16 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
     This cuts the lineage: a lost executor costs a re-read, not a recomputation,
     and nondeterministic columns keep their values.  The files stay until the
-    work folder is cleared, since the returned table is read lazily.
+    work folder is cleared, since the returned table is read lazily.  Spark drops
+    the shuffle files of the write as soon as it ends, as nothing reads them again.
     """
-    path = new_output_path(df.sparkSession, name)
-    df.write.parquet(path)
+    path, conf = new_output_path(df.sparkSession, name), df.sparkSession.conf
+    before = conf.get(DROP_SHUFFLES, "false")
+    conf.set(DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(DROP_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

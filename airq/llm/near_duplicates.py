@@ -9,13 +9,13 @@ shingles they have in the same order decide.
 
 from __future__ import annotations
 
+import functools
 from bisect import bisect_left
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airq.llm.common import row_key, written
@@ -25,6 +25,8 @@ from airq.llm.words import Words, hash_words, mix
 SHINGLE = 5
 SKETCHES = 10
 SIMILARITY = 0.8
+BITMAP_LONGS = 32
+BLOCK = 512  # documents of a bucket that one task compares with others at a time
 
 _WEIGHTS = np.random.default_rng(11).integers(1, 2**63, SHINGLE, np.uint64) | np.uint64(1)
 _ORDERS = np.random.default_rng(13).integers(1, 2**63, SKETCHES, np.uint64) | np.uint64(1)
@@ -68,6 +70,14 @@ def sketch(items: Words) -> np.ndarray:
     return sketches
 
 
+def bitmaps(items: Words) -> np.ndarray:
+    """The shingles of each text as bits of ``BITMAP_LONGS`` numbers."""
+    bits = np.zeros((len(items.starts) - 1, 64 * BITMAP_LONGS), bool)
+    text = np.repeat(np.arange(len(bits)), np.diff(items.starts))
+    bits[text, (items.hashes % np.uint64(bits.shape[1])).astype(int)] = True
+    return np.packbits(bits, axis=1).view(np.int64)
+
+
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
     """Shingles that ``a`` and ``b`` have in the same order, over all they have; 0 if below ``least``.
 
@@ -94,7 +104,7 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
 
 
 def _sketched(docs: DataFrame) -> DataFrame:
-    """doc_id, a key of the text, its number of shingles and its sketches."""
+    """doc_id, a key of the text, its number of shingles, its sketches and its bitmap."""
     rows = docs.select("doc_id", F.unhex(F.md5("text")).alias("text_key"), "text")
 
     def sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -104,10 +114,11 @@ def _sketched(docs: DataFrame) -> DataFrame:
                 counts = np.diff(items.starts)
                 rows = batch.iloc[first : first + len(counts)][["doc_id", "text_key"]].assign(n_shingles=counts)
                 found = iter(sketch(items))
-                yield rows.assign(sketches=[next(found) if count else None for count in counts])
+                yield rows.assign(sketches=[next(found) if count else None for count in counts], bitmap=list(bitmaps(items)))
 
     key = dict(docs.dtypes)["doc_id"]
-    return rows.mapInPandas(sketches, f"doc_id {key}, text_key binary, n_shingles bigint, sketches array<bigint>")
+    columns = "text_key binary, n_shingles bigint, sketches array<bigint>, bitmap array<bigint>"
+    return rows.mapInPandas(sketches, f"doc_id {key}, {columns}")
 
 
 def _shingled(docs: DataFrame) -> DataFrame:
@@ -133,6 +144,40 @@ def _hub_pairs(buckets: DataFrame, keys: list[str], least: float) -> DataFrame:
     return pairs.where(shorter >= longer * F.lit(least)).select(F.col("hub.doc_id").alias("a"), F.col("doc_id").alias("b"))
 
 
+def _with_roots(buckets: DataFrame, links: DataFrame) -> DataFrame:
+    """``buckets`` with the root of each document's class so far."""
+    roots = connected_components(links).withColumnRenamed("node", "doc_id")
+    return buckets.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+
+
+def _open_pairs(parted: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """All pairs of a bucket that are in different classes and whose bitmaps allow a link.
+
+    Of two such documents one at least is outside the bucket's largest class.
+    Those outside are compared with all others, a block of these at a time.
+    """
+    bucket = ["band", "value"]
+    sizes = parted.groupBy(*bucket, "root").agg(F.count(F.lit(1)).alias("rows")).groupBy(*bucket)
+    sizes = sizes.agg(F.max_by("root", "rows").alias("main"), F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("parts"))
+    blocks = F.ceil(F.col("rows") / BLOCK).alias("blocks")
+    members = parted.select("doc_id", "root", *bucket).join(sizes.where("parts > 1").select(*bucket, "main", blocks), bucket)
+    set_bits = F.aggregate("bitmap", F.lit(0), lambda n, bits: n + F.bit_count(bits))
+    # Shingles that fell on a bit already set may be shared, too.
+    texts = texts.select("doc_id", "n_shingles", "bitmap", (F.col("n_shingles") - set_bits).alias("hidden"))
+    members = written(members.join(texts, "doc_id"), "open-buckets")
+    x = members.where("root <> main").withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+    y = members.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+
+    n, m = F.col("x.n_shingles"), F.col("y.n_shingles")
+    common = sum(F.bit_count(F.get("x.bitmap", F.lit(i)).bitwiseAND(F.get("y.bitmap", F.lit(i)))) for i in range(BITMAP_LONGS))
+    shared = common + F.least("x.hidden", "y.hidden")
+    same_block = functools.reduce(Column.__and__, [F.col(f"x.{c}") == F.col(f"y.{c}") for c in (*bucket, "block")])
+    once = (F.col("y.root") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id"))
+    close = (F.least(n, m) >= F.greatest(n, m) * F.lit(least)) & (shared * F.lit(1 + least) >= (n + m) * F.lit(least) - F.lit(1e-6))
+    pairs = x.alias("x").join(y.alias("y"), same_block & (F.col("x.root") != F.col("y.root")) & once & close)
+    return pairs.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
+
+
 def _verified(pairs: DataFrame, items: DataFrame, least: float) -> DataFrame:
     """The pairs (a, b) whose aligned similarity is ``least`` or more."""
     sides = pairs.join(items.toDF("b", "items_b"), "b").join(items.toDF("a", "items_a"), "a")
@@ -157,16 +202,19 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
     keep a null class unless their text occurs under an id.  Other columns are
     ignored.
 
-    In each bucket of equal sketches all documents are compared with one, not
-    with each other.  Where that leaves a bucket in parts, its documents are
-    dealt again by pairs of sketches, which unrelated texts hardly share.
+    In each bucket of equal sketches all documents are first compared with one.
+    Where that leaves a bucket in parts, its documents are dealt again by pairs
+    of sketches, which unrelated texts hardly share.  Documents of a bucket that
+    are in different classes even then are compared with each other, unless
+    their bitmaps rule out a link.  So large groups cost few comparisons, and
+    every two documents that share a sketch and are alike end in one class.
     """
     sketched = written(_sketched(docs), "order-minhash")
     leaders = written(
         sketched.where("n_shingles > 0").groupBy("text_key").agg(F.min("doc_id").alias("leader")), "equal-texts"
     )
     distinct = sketched.join(leaders.select(F.col("leader").alias("doc_id")), "doc_id", "left_semi")
-    distinct = distinct.dropDuplicates(["doc_id"]).select("doc_id", "n_shingles", "sketches")
+    distinct = distinct.dropDuplicates(["doc_id"]).select("doc_id", "n_shingles", "sketches", "bitmap")
     buckets = distinct.select("doc_id", "n_shingles", "sketches", F.posexplode("sketches").alias("band", "value"))
     shared = buckets.groupBy("band", "value").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").drop("rows")
     buckets = written(buckets.join(shared, ["band", "value"], "left_semi"), "buckets")
@@ -174,17 +222,17 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
     items = items.dropDuplicates(["doc_id"])
 
     links = written(_verified(_hub_pairs(buckets, ["band", "value"], least).distinct(), items, least), "links")
-    roots = connected_components(links)
-    parted = buckets.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-        "root", F.coalesce("root", "doc_id")
-    )
+    parted = _with_roots(buckets, links)
     mixed = parted.groupBy("band", "value").agg(F.min("root").alias("low"), F.max("root").alias("high"))
     again = parted.join(mixed.where("low <> high"), ["band", "value"])
     others = [F.struct(F.lit(i).alias("step"), F.get("sketches", (F.col("band") + i) % SKETCHES).alias("other")) for i in (1, 2, 3)]
     again = again.select("doc_id", "n_shingles", "band", "value", F.explode(F.array(*others)).alias("next"))
     pairs = _hub_pairs(again, ["band", "value", "next"], least).distinct().join(links, ["a", "b"], "left_anti")
-    more = written(_verified(pairs, items, least), "links")
-    roots = connected_components(reduce(DataFrame.union, [links, more]))
+    links = links.union(written(_verified(pairs, items, least), "links"))
+    parted = written(_with_roots(buckets.drop("sketches"), links), "parted-buckets")
+    pairs = written(_open_pairs(parted, distinct.select("doc_id", "n_shingles", "bitmap"), least).distinct(), "open-pairs")
+    links = links.union(written(_verified(pairs, items, least), "links"))
+    roots = connected_components(links)
 
     return (
         sketched.select("doc_id", "text_key")

@@ -92,6 +92,19 @@ def test_near_duplicates(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 3, 4, 5, 6, 7, 8]
 
 
+def test_edited_copies_meet_their_original_whatever_its_id(spark):
+    # Each copy is close enough to the original only; two copies are too far apart.
+    original, rows = prose(1, 100), []
+    for i in range(30):
+        copy = list(original)
+        if i != 17:
+            copy[8 + i], copy[50 + i] = prose(100 + i, 2)
+        rows.append((i, " ".join(copy)))
+    rows += [(40 + i, " ".join([*original[:50], *prose(200 + i, 50)])) for i in range(5)]  # only half of it
+    classes = dict(near_duplicate_classes(documents(spark, rows)).collect())
+    assert classes == {i: 0 if i < 30 else i for i, _ in rows}
+
+
 def test_alignment_counts_shared_items_in_order():
     a = np.arange(100, dtype=np.uint32)
     assert aligned_similarity(a, a) == 1

@@ -3,8 +3,10 @@
 Benchmark items are TF-IDF vectors over their own words, with document
 frequencies counted over the whole corpus.  A randomised singular value
 decomposition of these vectors gives the latent space.  Every passage of every
-document is folded into it and compared with all items by cosine.  Passages
-that come close, and are not much shorter vectors than the item, are then compared word by word: most of an item has to occur
+document is folded into it and compared with all items by cosine, and with the
+parts of items that are too long to lie within a passage.  Passages
+that come close, and are not much shorter vectors than the item or part, are
+then compared with the whole item word by word: most of an item has to occur
 in order, or half of it together with its end, where the answer stands.
 """
 
@@ -22,6 +24,7 @@ from airq.llm.common import row_key
 from airq.llm.words import hash_words
 
 BLOCK = 16  # words; a passage is three blocks, and one begins at each block
+PART = 2 * BLOCK  # words; wherever so many stand in a text, one passage has them all
 RANK = 256
 ROW_GROUPS = 16
 _PART = 1 << 13  # words looked up at once
@@ -180,6 +183,12 @@ def _passages(at: np.ndarray, starts: np.ndarray, table: np.ndarray) -> tuple[np
     return first, vectors
 
 
+def _searched(item: np.ndarray) -> list[np.ndarray]:
+    """An item and, if it is longer than ``PART``, equal parts of it that aren't."""
+    parts = -(-len(item) // PART)
+    return [item, *np.array_split(item, parts)] if parts > 1 else [item]
+
+
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Which documents hold which items: doc_id, item_id and the share of the item that occurs in order.
 
@@ -195,7 +204,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, limits: Limits =
     kept = telling_words(items, weights)
     vocabulary, weights = items.vocabulary[kept], weights[kept]
     table = (weights[:, None] * latent_space(benchmark, vocabulary, weights, min(RANK, len(items.ids)))).astype(np.float32)
-    places = [_look_up(vocabulary, words) for words in items.words]
+    searched = [_searched(_look_up(vocabulary, words)) for words in items.words]
+    owners = np.repeat(np.arange(len(searched)), [len(parts) for parts in searched])
+    places = [at for parts in searched for at in parts]
     vectors = np.stack([table[at[at < len(vocabulary)]].sum(axis=0) for at in places])
     sizes = np.maximum(np.linalg.norm(vectors, axis=1), 1e-12)
     vectors /= sizes[:, None]
@@ -212,7 +223,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, limits: Limits =
                 first, found = _passages(_look_up(vocabulary, words.hashes), words.starts, table)
                 least = np.maximum(np.linalg.norm(found, axis=1)[:, None], sizes) * limits.cosine
                 best: dict[tuple[int, int], float] = {}
-                for passage, item in np.argwhere(found @ vectors.T >= least).tolist():
+                passages, near = np.nonzero(found @ vectors.T >= least)
+                for passage, item in sorted(set(zip(passages.tolist(), owners[near].tolist()))):
                     text = int(np.searchsorted(words.starts, first[passage], side="right")) - 1
                     own = items.words[item]
                     begin = max(words.starts[text], first[passage] - len(own))

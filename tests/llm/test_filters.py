@@ -69,6 +69,16 @@ def test_benchmark_items_are_found_also_when_reworded(spark):
     assert find_benchmark_items(docs, benchmark.where("item_id > 8")).count() == 0
 
 
+def test_long_benchmark_items_are_found(spark):
+    long, other = prose(201, 300), prose(202, 60)
+    reworded = [w if i % 2 == 0 or i > 51 else "other" for i, w in enumerate(other)]
+    items = [(0, " ".join(long)), (1, " ".join(other)), *[(2 + i, " ".join(prose(300 + i, 30))) for i in range(5)]]
+    rows = [(i, " ".join(prose(i, 200))) for i in range(80)]
+    rows += [(80, " ".join([*prose(80, 75), *long, *prose(81, 90)])), (81, " ".join([*prose(82, 55), *reworded])), (82, " ".join(long[:60]))]
+    found = find_benchmark_items(documents(spark, rows), spark.createDataFrame(items, "item_id bigint, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(80, 0), (81, 1)}
+
+
 def test_cascade_is_exact_over_its_universe(spark):
     universe = spark.range(3000).select(F.concat(F.lit("host"), "id").alias("key"), (F.col("id") % 7 == 0).alias("listed"))
     levels = fit_cascade(universe, first=0.3, later=0.3)

@@ -2,7 +2,8 @@
 
 Each text is reduced to two histograms, of character classes and of its
 language's most common words.  They are compared with the reference of that
-language by Jensen-Shannon distance.  The references come from the corpus: its
+language by Jensen-Shannon distance.  A language without a list of common words
+is judged by its character classes only.  The references come from the corpus: its
 texts are dealt into strata by a hash, and the reference is the median stratum,
 so a large group of copies, which lies in one stratum, can't bend it.
 """
@@ -68,6 +69,7 @@ _FORMS = {
     lang: [(form, i) for i, w in enumerate(words) for form in (w, w.capitalize(), w + ".", w + ",")]
     for lang, words in COMMON_WORDS.items()
 }
+_LISTED = max(map(len, COMMON_WORDS.values()))
 _WORD = re.compile(WORD)
 # White space to str.split() but not between words here; characters from LAST_CODE on may be, too.
 _OTHER_SPACES = [0x1C, 0x1D, 0x1E, 0x1F, 0x85, 0xA0, LAST_CODE]
@@ -96,8 +98,9 @@ def repeated_lines(text: str) -> int:
 def profile(text: str | None, lang: str | None) -> tuple:
     """Counts and histograms of one text; a null text is empty.
 
-    Where ``lang`` has no list of common words, the language whose words cover
-    most of the text is taken.
+    Where ``lang`` is missing, the language whose common words cover most of the
+    text is taken, and none if no such word occurs.  Without a list of common
+    words for the language their histogram is empty.
     """
     text = text or ""
     codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
@@ -105,17 +108,17 @@ def profile(text: str | None, lang: str | None) -> tuple:
     classes = np.bincount(_CLASS_OF_CODE, weights=by_code, minlength=len(CLASSES)).astype(int)
     words = _WORD.findall(text) if by_code[_OTHER_SPACES].any() else text.split()
     counts = Counter(words)
-    best: list[int] = []
-    language = lang
-    for candidate in [lang] if lang in _FORMS else _FORMS:
+    best, language = [0] * _LISTED, lang or None
+    for candidate in [c for c in _FORMS if not lang or c == lang]:
         hits = [0] * len(COMMON_WORDS[candidate])
         for form, i in _FORMS[candidate]:
             hits[i] += counts.get(form, 0)
-        if not best or sum(hits) > sum(best):
+        if sum(hits) > sum(best):
             best, language = hits, candidate
+    others = len(words) - sum(best) if language in _FORMS else 0
     return (
         language, len(words), len(text) - int(by_code[9:14].sum() + by_code[32]), int(sum(by_code[ord(c)] for c in SYMBOLS)),
-        repeated_lines(text), repeated_words(words), classes.tolist(), [*best, len(words) - sum(best)],
+        repeated_lines(text), repeated_words(words), classes.tolist(), [*best, others],
     )
 
 
@@ -141,10 +144,10 @@ def profile_documents(docs: DataFrame) -> DataFrame:
 
 def language_references(profiles: DataFrame) -> dict[str, dict[str, list[float]]]:
     """For each language, the median shares of both histograms over the strata."""
-    sizes = {"classes": len(CLASSES), "common": 1 + max(map(len, COMMON_WORDS.values()))}
+    sizes = {"classes": len(CLASSES), "common": 1 + _LISTED}
     sums = [F.sum(F.get(name, F.lit(i))).alias(f"{name}{i}") for name, size in sizes.items() for i in range(size)]
-    # At most STRATA rows for each language that has a list of words.
-    rows = profiles.groupBy("language", "stratum").agg(*sums).toPandas().fillna(0)
+    # At most STRATA rows for each language.
+    rows = profiles.where("language IS NOT NULL").groupBy("language", "stratum").agg(*sums).toPandas().fillna(0)
     references: dict[str, dict[str, list[float]]] = {}
     for language, strata in rows.groupby("language"):
         references[language] = {}
@@ -183,6 +186,7 @@ def judge_quality(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
 
     def distances(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            batch = batch.assign(class_distance=0.0, word_distance=0.0)  # stays so without a known language
             for language, rows in batch.groupby("language"):
                 for name, column in (("classes", "class_distance"), ("common", "word_distance")):
                     counts = np.stack(rows[name].to_numpy())

@@ -46,6 +46,17 @@ def test_quality_keeps_prose_and_drops_the_rest(spark):
     assert judge_quality(documents(spark, [])).count() == 0
 
 
+def test_languages_without_a_word_list_are_judged_by_their_own_texts(spark):
+    # Made-up words in Cyrillic letters.
+    russian = [" ".join(prose(i, 120)).translate({97 + c: 0x430 + c for c in range(26)}) for i in range(40)]
+    german = [" ".join(w for pair in zip(prose(50 + i, 80), COMMON_WORDS["de"] * 4) for w in pair) for i in range(10)]
+    rows = [*enumerate(russian + german), (60, russian[0] + " x"), (61, "0#9|" * 900 + " 1 2 3 4 5 6 7 8 9" * 20)]
+    lang = F.when(F.col("doc_id") < 40, "ru").when(F.col("doc_id") != 60, "de")
+    judged = judge_quality(documents(spark, rows).withColumn("lang", lang)).collect()
+    assert {r["doc_id"] for r in judged if not r["kept"]} == {61}
+    assert {r["doc_id"]: r["language"] for r in judged} == {i: "ru" if i < 40 else None if i == 60 else "de" for i, _ in rows}
+
+
 def test_longest_common_subsequence():
     assert common_words(np.array([1, 2, 3, 4]), np.array([9, 1, 3, 3, 2, 4])) == 3
     assert common_words(np.array([1, 1]), np.array([1])) == 1

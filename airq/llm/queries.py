@@ -6,13 +6,20 @@ document, page or conversation unless it says otherwise.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airq.llm import chat, decontamination, mixing, near_duplicates, quality, repeated_passages, secret_scan, sharding, similar_lines, url_filter
+from airq.llm import (
+    chat, decontamination, mixing, near_duplicates, prefix_trie, quality, repeated_passages, secret_scan, sharding,
+    similar_lines, token_counts, url_filter,
+)
 from airq.llm.common import read_table
 
 SHARDS = 24
+CONTEXT_TOKENS = 1024
 URL_RULES = (
     url_filter.Rule("block", "net"),
     url_filter.Rule("allow", "example.net", "/en/"),
@@ -111,3 +118,25 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         F.char_length("formatted").cast("bigint").alias("formatted_chars"),
         "accepted",
     )
+
+
+def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a training context.
+
+    The tokenizer is a byte-level BPE of 50,000 pieces unless another file is
+    given; the environment variable TOKENIZER_DIR names its folder.
+    """
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counted = token_counts.count_tokens(read_table(spark, tables_dir, "documents"), tokenizer_file)
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def trie_nodes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every node of the conversations' prefix trie, with a digest of the conversations that end there."""
+    trie = prefix_trie.build_prefix_trie(turns, conversations)
+    full = trie.nodes.join(prefix_trie.ends_digest(trie.ends), "node", "left")
+    none = F.lit(hashlib.sha256().hexdigest())
+    return full.select(
+        "conv_id", F.col("node.depth").alias("depth"), "parent_conv_id", "n_convs", "n_children", "n_leaves",
+        F.col("saved_words").alias("saved_tokens"), F.coalesce("ends_sha256", none).alias("ends_sha256"),
+    )

@@ -23,8 +23,8 @@ from airq.llm.common import written
 
 BLOCK_PRE_TOKENS = 1 << 18  # distinct pre-tokens that the documents of one block share
 PART_CHARS = 1 << 20
-# A blank between two word characters always starts a pre-token, so a long text may be cut there.
-_CUT = re.compile(r"(?<=\w) (?=\w)")
+# A blank between two word characters always starts a pre-token, so a text may be cut there.
+_CUT = re.compile(r"(?<=\w)(?= \w)")
 
 
 def parts(text: str, size: int = PART_CHARS) -> Iterator[str]:
@@ -49,22 +49,63 @@ class PreTokens:
             raise ValueError("the tokenizer must have a pre-tokenizer, and added tokens that match as they stand")
         longest_first = sorted((t.content for t in added), key=len, reverse=True)
         self.added = re.compile("|".join(map(re.escape, longest_first))) if longest_first else None
+        self.known: dict[str, list[str]] = {}
+
+    def cut(self, text: str) -> list[str]:
+        return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    def _learn(self, stretches: list[str]) -> None:
+        """Cut stretches from one blank between words to the next, all at once."""
+        ends = np.cumsum([len(s) for s in stretches])
+        found = self.tokenizer.pre_tokenizer.pre_tokenize_str("".join(stretches))
+        for stretch in stretches:
+            self.known[stretch] = []
+        owners = np.searchsorted(ends, [start for _, (start, _) in found], side="right").tolist()
+        for owner, (piece, _) in zip(owners, found):
+            self.known[stretches[owner]].append(piece)
 
     def frequencies(self, text: str) -> tuple[Counter, int]:
         """How often each pre-token occurs, and how many added tokens stand in the text."""
         between = self.added.split(text) if self.added else [text]
-        normalizer, pre_tokenizer = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        normalizer = self.tokenizer.normalizer
         found: Counter = Counter()
         for part in (p for stretch in between for p in parts(stretch)):
             if normalizer is not None:
                 part = normalizer.normalize_str(part)
-            found.update([piece for piece, _ in pre_tokenizer.pre_tokenize_str(part)])
+            first, *inner = _CUT.split(part)
+            found.update(self.cut(first))
+            if inner:
+                found.update(self.cut(inner.pop()))
+            times = Counter(inner)
+            new = [stretch for stretch in times if stretch not in self.known]
+            if new:
+                self._learn(new)
+            for stretch, n in times.items():
+                for piece in self.known[stretch]:
+                    found[piece] += n
         return found, len(between) - 1
 
     def pieces(self, pre_token: str) -> int:
         return len(self.tokenizer.model.tokenize(pre_token))
 
 
+def pack(positions: list[int], times: list[int]) -> bytes:
+    """Positions and how often each occurs, as steps in ascending order with like bytes side by side.
+
+    That makes them compress well: most bytes are zero.
+    """
+    pairs = np.array([positions, times], np.uint32).T
+    pairs = pairs[np.argsort(pairs[:, 0])]
+    pairs[1:, 0] = np.diff(pairs[:, 0])
+    return np.ascontiguousarray(pairs).view(np.uint8).reshape(len(pairs), 8).T.tobytes()
+
+
+def unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The positions and times in ``packed``."""
+    pairs = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.uint32)
+    return np.cumsum(pairs[:, 0], dtype=np.int64), pairs[:, 1].astype(np.int64)
+
+
 def _frequencies(docs: DataFrame, definition: str) -> DataFrame:
     """Pre-token frequencies by document, and the pre-tokens of each block of documents.
 
@@ -72,36 +113,57 @@ def _frequencies(docs: DataFrame, definition: str) -> DataFrame:
     with a ``pre_token`` is one entry of that list.
     """
     key = dict(docs.dtypes)["doc_id"]
-    columns = ["block", "doc_id", "n_bytes", "n_added", "positions", "times", "position", "pre_token"]
+    columns = ["block", "doc_id", "n_bytes", "n_added", "frequencies", "position", "pre_token"]
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokens = PreTokens(definition)
-        block, known = TaskContext.get().partitionId() << 32, {}
+        block, listed = TaskContext.get().partitionId() << 32, {}
 
-        def listed() -> pd.DataFrame:
-            return pd.DataFrame({**dict.fromkeys(columns), "block": block, "position": range(len(known)), "pre_token": list(known)})
+        def entries() -> pd.DataFrame:
+            return pd.DataFrame({**dict.fromkeys(columns), "block": block, "position": range(len(listed)), "pre_token": list(listed)})
 
         for batch in batches:
             rows = []
             for text in batch["text"]:
                 found, added = tokens.frequencies(text or "")
-                rows.append((added, [known.setdefault(p, len(known)) for p in found], list(found.values())))
-            counted = pd.DataFrame(rows, columns=["n_added", "positions", "times"], index=batch.index)
+                rows.append((added, pack([listed.setdefault(p, len(listed)) for p in found], list(found.values()))))
+            counted = pd.DataFrame(rows, columns=["n_added", "frequencies"], index=batch.index)
             yield batch[["doc_id", "n_bytes"]].join(counted).assign(block=block, position=None, pre_token=None)[columns]
-            if len(known) >= BLOCK_PRE_TOKENS:
-                yield listed()
-                block, known = block + 1, {}
-        if known:
-            yield listed()
+            if len(listed) >= BLOCK_PRE_TOKENS:
+                yield entries()
+                block, listed, tokens.known = block + 1, {}, {}
+        if listed:
+            yield entries()
 
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes")
     return docs.select("doc_id", "text", n_bytes).mapInPandas(
         count,
-        f"block bigint, doc_id {key}, n_bytes bigint, n_added bigint, positions array<int>, times array<int>, "
-        "position int, pre_token string",
+        f"block bigint, doc_id {key}, n_bytes bigint, n_added bigint, frequencies binary, position int, pre_token string",
     )
 
 
+def _piece_counts(listed: DataFrame, definition: str) -> DataFrame:
+    """How many pieces each listed pre-token has, as packed positions and counts by block.
+
+    Equal pre-tokens of all blocks follow each other, so each is cut into pieces once.
+    """
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tokens, last, n_pieces = PreTokens(definition), None, 0
+        for batch in batches:
+            counts = []
+            for pre_token in batch["pre_token"]:
+                if pre_token != last:
+                    last, n_pieces = pre_token, tokens.pieces(pre_token)
+                counts.append(n_pieces)
+            blocks = batch.assign(n_pieces=counts).groupby("block")
+            packed = [(block, pack(rows["position"].tolist(), rows["n_pieces"].tolist())) for block, rows in blocks]
+            yield pd.DataFrame(packed, columns=["of", "counts"])
+
+    together = listed.repartition("pre_token").sortWithinPartitions("pre_token")
+    return together.mapInPandas(count, "of bigint, counts binary")
+
+
 def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """doc_id, n_bytes and n_tokens of every row, as the tokenizer in ``tokenizer_file`` counts them.
 
@@ -114,30 +176,24 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     Documents are grouped in blocks as they are read, and a block lists each of
     its pre-tokens once.  So even the most common word is a few rows in the
-    joins, not one for each document.
+    shuffle, not one for each document.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
     PreTokens(definition)  # an unsuitable tokenizer fails here, not in a task
     found = written(_frequencies(docs, definition), "pre-tokens")
-    listed = found.where("pre_token is not null").select("block", "position", "pre_token")
-
-    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens = PreTokens(definition)
-        for batch in batches:
-            yield batch.assign(n_pieces=[tokens.pieces(p) for p in batch["pre_token"]])
-
-    counted = listed.select("pre_token").distinct().mapInPandas(pieces, "pre_token string, n_pieces int")
-    in_block = listed.join(counted, "pre_token").select(F.col("block").alias("of"), "position", "n_pieces")
+    counts = _piece_counts(found.where("pre_token is not null").select("block", "position", "pre_token"), definition)
 
     def add_up(documents: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        n_pieces = np.zeros(len(block), np.int64)
-        n_pieces[block["position"]] = block["n_pieces"]
-        sums = [int(n_pieces[p] @ t) for p, t in zip(documents["positions"], documents["times"])]
+        parts = [unpack(packed) for packed in block["counts"]]
+        n_pieces = np.zeros(sum(len(positions) for positions, _ in parts), np.int64)
+        for positions, n in parts:
+            n_pieces[positions] = n
+        sums = [int(n_pieces[positions] @ times) for positions, times in map(unpack, documents["frequencies"])]
         return documents[["doc_id", "n_bytes"]].assign(n_tokens=documents["n_added"] + np.array(sums, np.int64))
 
-    texts = found.where("pre_token is null").select("block", "doc_id", "n_bytes", "n_added", "positions", "times")
+    texts = found.where("pre_token is null").select("block", "doc_id", "n_bytes", "n_added", "frequencies")
     key = dict(docs.dtypes)["doc_id"]
-    return texts.groupBy("block").cogroup(in_block.groupBy("of")).applyInPandas(
+    return texts.groupBy("block").cogroup(counts.groupBy("of")).applyInPandas(
         add_up, f"doc_id {key}, n_bytes bigint, n_tokens bigint"
     )

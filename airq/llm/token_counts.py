@@ -8,12 +8,14 @@ count is a sum over its pre-token frequencies.  No token ids are made.
 
 from __future__ import annotations
 
+import json
 import re
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +25,12 @@ from airq.llm.common import written
 
 BLOCK_PRE_TOKENS = 1 << 18  # distinct pre-tokens that the documents of one block share
 PART_CHARS = 1 << 20
-# A blank between two word characters always starts a pre-token, so a text may be cut there.
+# A blank between two word characters always starts a pre-token, so a long text may be cut there.
 _CUT = re.compile(r"(?<=\w)(?= \w)")
+# The pattern by which byte-level BPE cuts texts into pre-tokens.
+PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# Characters outside these ranges may be letters or blanks in one version of Unicode and not in another.
+_UNSETTLED = re.compile("[^\t\n\r -~\xa0-\u052f\u2010-\u2027\u3040-\u30ff\u4e00-\u9fea]")
 
 
 def parts(text: str, size: int = PART_CHARS) -> Iterator[str]:
@@ -43,50 +49,31 @@ class PreTokens:
     """Cuts texts into pre-tokens and counts the pieces of one, as the tokenizer of ``definition`` does."""
 
     def __init__(self, definition: str):
+        cutter = json.loads(definition)["pre_tokenizer"] or {}
         self.tokenizer = Tokenizer.from_str(definition)
         added = self.tokenizer.get_added_tokens_decoder().values()
-        if self.tokenizer.pre_tokenizer is None or any(t.lstrip or t.rstrip or t.single_word for t in added):
-            raise ValueError("the tokenizer must have a pre-tokenizer, and added tokens that match as they stand")
+        plain = not any(t.lstrip or t.rstrip or t.single_word for t in added) and self.tokenizer.normalizer is None
+        if cutter.get("type") != "ByteLevel" or cutter["add_prefix_space"] or not cutter["use_regex"] or not plain:
+            raise ValueError("not a byte-level BPE that takes texts and added tokens as they stand")
         longest_first = sorted((t.content for t in added), key=len, reverse=True)
         self.added = re.compile("|".join(map(re.escape, longest_first))) if longest_first else None
-        self.known: dict[str, list[str]] = {}
 
     def cut(self, text: str) -> list[str]:
-        return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
-
-    def _learn(self, stretches: list[str]) -> None:
-        """Cut stretches from one blank between words to the next, all at once."""
-        ends = np.cumsum([len(s) for s in stretches])
-        found = self.tokenizer.pre_tokenizer.pre_tokenize_str("".join(stretches))
-        for stretch in stretches:
-            self.known[stretch] = []
-        owners = np.searchsorted(ends, [start for _, (start, _) in found], side="right").tolist()
-        for owner, (piece, _) in zip(owners, found):
-            self.known[stretches[owner]].append(piece)
+        if _UNSETTLED.search(text):
+            return [text[start:end] for _, (start, end) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+        return PRE_TOKEN.findall(text)
 
     def frequencies(self, text: str) -> tuple[Counter, int]:
         """How often each pre-token occurs, and how many added tokens stand in the text."""
         between = self.added.split(text) if self.added else [text]
-        normalizer = self.tokenizer.normalizer
         found: Counter = Counter()
         for part in (p for stretch in between for p in parts(stretch)):
-            if normalizer is not None:
-                part = normalizer.normalize_str(part)
-            first, *inner = _CUT.split(part)
-            found.update(self.cut(first))
-            if inner:
-                found.update(self.cut(inner.pop()))
-            times = Counter(inner)
-            new = [stretch for stretch in times if stretch not in self.known]
-            if new:
-                self._learn(new)
-            for stretch, n in times.items():
-                for piece in self.known[stretch]:
-                    found[piece] += n
+            found.update(self.cut(part))
         return found, len(between) - 1
 
     def pieces(self, pre_token: str) -> int:
-        return len(self.tokenizer.model.tokenize(pre_token))
+        in_bytes = self.tokenizer.pre_tokenizer.pre_tokenize_str(pre_token)
+        return sum(len(self.tokenizer.model.tokenize(p)) for p, _ in in_bytes)
 
 
 def pack(positions: list[int], times: list[int]) -> bytes:
@@ -131,7 +118,7 @@ def _frequencies(docs: DataFrame, definition: str) -> DataFrame:
             yield batch[["doc_id", "n_bytes"]].join(counted).assign(block=block, position=None, pre_token=None)[columns]
             if len(listed) >= BLOCK_PRE_TOKENS:
                 yield entries()
-                block, listed, tokens.known = block + 1, {}, {}
+                block, listed = block + 1, {}
         if listed:
             yield entries()
 
@@ -167,7 +154,7 @@ def _piece_counts(listed: DataFrame, definition: str) -> DataFrame:
 def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """doc_id, n_bytes and n_tokens of every row, as the tokenizer in ``tokenizer_file`` counts them.
 
-    The file is a JSON definition for the ``tokenizers`` library.  Nothing is
+    The file defines a byte-level BPE for the ``tokenizers`` library.  Nothing is
     put around a text, and the string of an added token inside one counts as
     that token, as by the library's default.  A null or empty text has no
     tokens, repeated rows and null ids are counted like others, and other

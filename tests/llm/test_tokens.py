@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from tokenizers import Tokenizer
 
 from airq.llm.queries import document_tokens
-from airq.llm.token_counts import count_tokens, parts
+from airq.llm.token_counts import PreTokens, count_tokens, parts
 from llm.rows import documents, prose
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -20,7 +21,7 @@ def expected(texts):
 def test_counts_equal_the_library(spark):
     texts = [
         None, "", " ", "\n\n  two  words \t", "it's 12345 déjà-vu, 漢字かな交じり 🙂🙂", "  " * 40 + "x", "a<|endoftext|> b<|endoftext|>",
-        "<|endoftext|>", "<|endoftext", "same text", "same text", " ".join(prose(1, 200_000)), "ab" * 5000, "x y z\r\n\x1c",
+        "<|endoftext|>", "<|endoftext", "same text", "same text", "a\u0301\u0085b\x00 \u2009c\u3000 \U00010d70x!\U00010d70 ٣٤ ª²¼", " ".join(prose(1, 200_000)), "ab" * 5000, "x y z\r\n\x1c",
     ]
     rows = [(i, t) for i, t in enumerate(texts)] + [(None, "no id"), (3, "repeated id")]
     # Columns named like those used inside the operator.
@@ -51,3 +52,13 @@ def test_every_document_of_the_table_is_counted(spark, small_dir):
     for row, n in zip(rows, expected([r["text"] for r in rows])):
         got = found[row["doc_id"]]
         assert (got["n_tokens"], got["over_limit"]) == (n, n > 1024)
+
+
+def test_the_pattern_cuts_settled_characters_as_the_library_does():
+    definition = open(FILE, encoding="utf-8").read()
+    tokens = PreTokens(definition)
+    settled = [*range(32, 127), 9, 10, 13, *range(0xA0, 0x530), *range(0x2010, 0x2028), *range(0x3040, 0x3100), *range(0x4E00, 0x9FEB)]
+    text = "".join(f"a{chr(c)}1{chr(c)}! {chr(c)}{chr(c)}" for c in settled)
+    assert tokens.cut(text) == [text[a:b] for _, (a, b) in tokens.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+    with pytest.raises(ValueError):
+        PreTokens(definition.replace('"add_prefix_space":false', '"add_prefix_space":true'))

@@ -111,6 +111,12 @@ class BandTable:
             raise KeyError(f"band scheme {scheme_id} is not defined")
         return self._by_scheme[scheme_id]
 
+    def with_default(self, scheme_id: int) -> BandTable:
+        """The same bands, but those of ``scheme_id`` count where no scheme is named."""
+        other = BandTable([])
+        other._by_scheme = {**self._by_scheme, DEFAULT_SCHEME: self.scheme(scheme_id)}
+        return other
+
 
 def default_bands() -> BandTable:
     """The built-in scheme-1 bands, without band ids."""
@@ -156,14 +162,13 @@ def band_id(concentration: Column | str, bands: list[Band]) -> Column:
 def sub_indices(
     columns: list[str], table: BandTable, scheme_id: int = DEFAULT_SCHEME
 ) -> dict[str, Column]:
-    """Sub-index expression per banded pollutant present in ``columns``, in tie order."""
+    """Sub-index expression per banded pollutant present in ``columns``, in tie order.
+
+    A pollutant for which the scheme has no band has no sub-index.
+    """
     scheme = table.scheme(scheme_id)
     present = set(columns)
-    return {
-        p: sub_index(F.col(p), scheme[p])
-        for p in BANDED_POLLUTANTS
-        if p in present and p in scheme
-    }
+    return {p: sub_index(F.col(p), scheme.get(p, [])) for p in BANDED_POLLUTANTS if p in present}
 
 
 def max_sub_index(columns: list[str], table: BandTable, scheme_id: int = DEFAULT_SCHEME) -> Column:

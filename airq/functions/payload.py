@@ -19,6 +19,7 @@ from airq.schemas import CONCENTRATIONS, PAYLOAD_BODIES, PAYLOAD_ELEMENT
 JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 # Numbers that the JSON parser takes along with NaN, but that no JSON text may hold.
 INFINITE = r"[\[:,]\s*[+-]?(Infinity|INF)\s*[\],}]"
+TEXT = r'"(?:[^"\\]++|\\.)*+"'
 
 # Why a response yields no reading, in the order the checks apply.
 REJECT_REASONS = ("status", "null_body", "malformed", "no_list", "empty_list", "no_dt")
@@ -30,7 +31,9 @@ def parse_body(body: Column | str) -> Column:
     # Inside brackets, text after the object makes the whole invalid or adds elements.
     bodies = F.from_json(F.concat(F.lit("["), b, F.lit("]")), PAYLOAD_BODIES, JSON_OPTIONS)
     single = F.get(F.filter(F.array(bodies), lambda found: F.size(found) == 1), 0)
-    return F.when(~b.rlike(INFINITE), F.get(single, 0))
+    # A text may hold anything, so texts are left out before a body is refused.
+    infinite = b.rlike(INFINITE) & F.regexp_replace(b, TEXT, '""').rlike(INFINITE)
+    return F.when(~infinite, F.get(single, 0))
 
 
 def parse_element(element: Column) -> Column:
@@ -38,6 +41,11 @@ def parse_element(element: Column) -> Column:
     return F.from_json(element, PAYLOAD_ELEMENT, JSON_OPTIONS)
 
 
+def element_time(element: Column) -> Column:
+    """Epoch seconds of an element, which may be written with a decimal point; NULL if it has none."""
+    return element.getField("dt").try_cast("bigint")
+
+
 def first_element(payload: Column) -> Column:
     """The first element of ``list``; NULL for a missing or empty list."""
     return parse_element(F.get(payload.getField("list"), 0))
@@ -52,7 +60,7 @@ def reject_reason(status: Column, body: Column, payload: Column, first: Column)
         .when(payload.isNull(), F.lit("malformed"))
         .when(elements.isNull(), F.lit("no_list"))
         .when(F.size(elements) == F.lit(0), F.lit("empty_list"))
-        .when(first.getField("dt").isNull(), F.lit("no_dt"))
+        .when(element_time(first).isNull(), F.lit("no_dt"))
     )
 
 
@@ -63,11 +71,11 @@ def element_columns(element: Column, with_time: bool = False) -> dict[str, Colum
     """
     comps = element.getField("components")
     cols: dict[str, Column] = {
-        "dt": element.getField("dt"),
+        "dt": element_time(element),
         "aqi_index": element.getField("main").getField("aqi").cast("bigint"),
     }
     if with_time:
-        cols["reading_time"] = epoch_to_timestamp(element.getField("dt"))
+        cols["reading_time"] = epoch_to_timestamp(element_time(element))
     for c in CONCENTRATIONS:
         cols[c] = nan_to_null(comps.getField(c))
     return cols

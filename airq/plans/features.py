@@ -33,6 +33,8 @@ from airq.session import new_output_path
 from airq.sources import csv_export, store
 
 CAP_PROBS = (0.01, 0.99)
+FEATURES_HELD = "One row per distinct reading: its AQI as label, and ten inputs for models, each between 0 and 1"
+RAW_HELD = "Latest load of every reading, by station and UTC time"
 UNSCALED_FEATURES = ("co", "no2", "o3", "no_log", "so2_log", "nh3_log", "calculated_aqi", "aqi_change_rate")
 UNSCALED_TABLE_COLUMNS = (
     "id", "co", "no2", "o3", "hour", "day", "month", LABEL, "aqi_change_rate", "no_log", "so2_log", "nh3_log",
@@ -111,7 +113,7 @@ def feature_table(path: str) -> store.KeyedTable:
         key=("id",),
         order_type="bigint",
         partition=store.id_range("id"),
-        description="Model features with AQI, change rate, scaled month and capped outliers",
+        description=FEATURES_HELD,
     )
 
 
@@ -241,9 +243,9 @@ def upsert_features(spark: SparkSession, tables_dir: str, cutoff: str = "2024-07
     inputs = Inputs(spark, tables_dir)
     table = feature_table(new_output_path(spark, "features"))
     old, _ = build_features_from(history_before(spark, tables_dir, cutoff), inputs.bands)
-    store.overwrite(spark, old, table, order=F.lit(0))
+    store.upsert(spark, old, table)
     new, _ = build_features_from(inputs.current, inputs.bands)
-    store.upsert(spark, new.withColumn("_version", F.lit(1)), table, order="_version")
+    store.upsert(spark, new, table)
     return store.read_table(spark, table)
 
 

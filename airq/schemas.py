@@ -73,7 +73,7 @@ RAW_READINGS = _fields(
 COMPONENTS = T.StructType([T.StructField(c, T.DoubleType()) for c in CONCENTRATIONS])
 PAYLOAD_ELEMENT = T.StructType(
     [
-        T.StructField("dt", T.LongType()),
+        T.StructField("dt", T.DoubleType()),
         T.StructField("main", T.StructType([T.StructField("aqi", T.DoubleType())])),
         T.StructField("components", COMPONENTS),
     ]

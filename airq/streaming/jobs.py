@@ -47,10 +47,6 @@ HOURLY_REPORT = schema_of(
 ALERTS = schema_of("seq BIGINT, station_id BIGINT, reading_time TIMESTAMP_NTZ, calculated_aqi DOUBLE")
 
 
-def _with_part(schema: T.StructType) -> T.StructType:
-    return T.StructType([*schema.fields, T.StructField(store.PART_COL, T.StringType())])
-
-
 def read_responses(
     spark: SparkSession, source_dir: str, file_pattern: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -91,28 +87,33 @@ def ingest_stream(
 # ---------------------------------------------------------------- status report
 
 
-def status_tables(base: str) -> tuple[store.KeyedTable, str]:
-    """The slim per-response table and the report folder under ``base``."""
-    slim = store.KeyedTable(
-        path=f"{base}/responses", schema=STATUS_ROWS, key=("seq",), order_type="bigint",
-        partition=store.key_period("day"),
+def status_tables(base: str) -> tuple[store.KeyedTable, store.KeyedTable]:
+    """The slim per-response table and the report table under ``base``."""
+    slim = store.KeyedTable(path=f"{base}/responses", schema=STATUS_ROWS, key=("seq",), partition=store.key_period("day"))
+    report = store.KeyedTable(
+        path=f"{base}/report", schema=STATUS_REPORT, key=("station_id", "day"), partition=store.key_period("day")
     )
-    return slim, f"{base}/report"
+    return slim, report
 
 
-def _refresh_partitions(
-    spark: SparkSession, slim: store.KeyedTable, touched: list[str], report: Callable[[DataFrame], DataFrame], path: str
+def _keep_current(
+    rows: DataFrame, slim: store.KeyedTable, report: store.KeyedTable, make: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """Recompute the report for the touched partitions and overwrite just those."""
-    rows = store.read_stored(spark, slim).where(F.col(store.PART_COL).isin(touched))
-    (
-        report(rows)
-        .repartition(store.PART_COL)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(store.PART_COL)
-        .parquet(path)
-    )
+    """Store a micro-batch's slim rows, then report anew on just the groups that they touch.
+
+    A stop in between is made good when the batch runs again.
+    """
+    spark = rows.sparkSession
+    rows = rows.persist()
+    try:
+        touched = [r[0] for r in rows.select(slim.part_expr()).distinct().collect()]
+        if touched:
+            store.upsert(spark, rows, slim, order="seq")
+            stored = store.read_table_parts(spark, slim, touched)
+            groups = rows.select(*report.key).distinct()
+            store.upsert(spark, make(stored.join(groups, list(report.key), "left_semi")), report)
+    finally:
+        rows.unpersist()
 
 
 def _status_report(rows: DataFrame) -> DataFrame:
@@ -122,97 +123,77 @@ def _status_report(rows: DataFrame) -> DataFrame:
         "status_code",
         F.when(F.col("is_reading"), F.lit(None).cast("string")).otherwise(F.lit("no_reading")).alias("_reason"),
     )
-    counts = status_counts(classified)
-    return counts.withColumn(store.PART_COL, store.key_period("day")())
+    return status_counts(classified)
 
 
 def status_report_stream(
     spark: SparkSession, stream: DataFrame, base: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Keep per-station, per-day feed health counts current; late rows update old days."""
-    slim, report_path = status_tables(base)
-    store.ensure_table(spark, slim)
+    slim, report = status_tables(base)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
         c = feed.classify(batch)
         rows = c.select(
             "seq", "station_id", F.to_date("requested_at").alias("day"), "status_code",
             F.col("_reason").isNull().alias("is_reading"),
-        ).persist()
-        try:
-            touched = [r[0] for r in rows.select(slim.part_expr()).distinct().collect()]
-            if touched:
-                store.upsert(s, rows, slim, order="seq")
-                _refresh_partitions(s, slim, touched, _status_report, report_path)
-        finally:
-            rows.unpersist()
+        )
+        _keep_current(rows, slim, report, _status_report)
 
     return _start(stream, handle, checkpoint, available_now)
 
 
-def _read_report(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
-    """The report at ``path``, which is made first if no batch has written it yet."""
-    empty = spark.createDataFrame([], _with_part(schema))
-    empty.write.mode("ignore").partitionBy(store.PART_COL).parquet(path)
-    return spark.read.schema(_with_part(schema)).parquet(path).drop(store.PART_COL)
+def _read_report(spark: SparkSession, report: store.KeyedTable) -> DataFrame:
+    """A report table, which is empty if no batch has written to it yet."""
+    store.ensure_table(spark, report)
+    return store.read_table(spark, report)
 
 
 def read_status_report(spark: SparkSession, base: str) -> DataFrame:
-    _, path = status_tables(base)
-    return _read_report(spark, STATUS_REPORT, path)
+    return _read_report(spark, status_tables(base)[1])
 
 
 # ---------------------------------------------------------------- hourly windows
 
 
-def hourly_tables(base: str) -> tuple[store.KeyedTable, str]:
-    slim = store.KeyedTable(
-        path=f"{base}/readings", schema=HOURLY_ROWS, key=("seq",), order_type="bigint",
-        partition=store.key_period("window_start"),
+def hourly_tables(base: str) -> tuple[store.KeyedTable, store.KeyedTable]:
+    """The slim per-reading table and the report table under ``base``."""
+    slim = store.KeyedTable(path=f"{base}/readings", schema=HOURLY_ROWS, key=("seq",), partition=store.key_period("window_start"))
+    report = store.KeyedTable(
+        path=f"{base}/report", schema=HOURLY_REPORT, key=("station_id", "window_start"), partition=store.key_period("window_start")
     )
-    return slim, f"{base}/report"
+    return slim, report
 
 
 def _hourly_report(rows: DataFrame) -> DataFrame:
-    out = rows.groupBy("station_id", "window_start").agg(
+    return rows.groupBy("station_id", "window_start").agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.count_distinct("dt").alias("distinct_times"),
         F.max("aqi_index").alias("max_rating"),
         F.avg("pm2_5").alias("mean_pm2_5"),
     )
-    return out.withColumn(store.PART_COL, store.key_period("window_start")())
 
 
 def hourly_readings_stream(
     spark: SparkSession, stream: DataFrame, base: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Per-station hourly windows of reading time; readings weeks late still land in their hour."""
-    slim, report_path = hourly_tables(base)
-    store.ensure_table(spark, slim)
+    slim, report = hourly_tables(base)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
         r = feed.readings(batch)
         rows = r.select(
             "seq", "station_id",
             epoch_to_timestamp(F.col("dt") - F.pmod(F.col("dt"), F.lit(3600))).alias("window_start"),
             "dt", "aqi_index", "pm2_5",
-        ).persist()
-        try:
-            touched = [r[0] for r in rows.select(slim.part_expr()).distinct().collect()]
-            if touched:
-                store.upsert(s, rows, slim, order="seq")
-                _refresh_partitions(s, slim, touched, _hourly_report, report_path)
-        finally:
-            rows.unpersist()
+        )
+        _keep_current(rows, slim, report, _hourly_report)
 
     return _start(stream, handle, checkpoint, available_now)
 
 
 def read_hourly_report(spark: SparkSession, base: str) -> DataFrame:
-    _, path = hourly_tables(base)
-    return _read_report(spark, HOURLY_REPORT, path)
+    return _read_report(spark, hourly_tables(base)[1])
 
 
 # ---------------------------------------------------------------- alerts

@@ -20,6 +20,8 @@ BODIES = [
     (GOOD, None), (GOOD + " x", "malformed"), (GOOD + "," + GOOD, "malformed"), (GOOD.replace('"', "'"), "malformed"),
     (GOOD.replace(":1}", ":Infinity}"), "malformed"), (GOOD.replace(":1}", ":NaN}"), None),
     (GOOD.replace('"aqi":2', '"aqi":2.0'), None), (GOOD.replace("}}]", '}},7,{"dt":"soon"}]'), None),
+    (GOOD[:-1] + r',"note":"limits: Infinity, \" :INF}"}', None), (GOOD.replace(":5,", ":5.0,"), None),
+    (GOOD.replace(":5,", ":null,"), "no_dt"), (GOOD[:-1] + ',"note":"x","top":-Infinity}', "malformed"),
     (GOOD[:-4], "malformed"), ("[1]", "malformed"), ("", "malformed"), (None, "null_body"), ("{}", "no_list"),
     ('{"list":[]}', "empty_list"), ('{"list":[{"main":{"aqi":2}}]}', "no_dt"),
 ]

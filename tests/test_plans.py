@@ -8,6 +8,7 @@ single partition.
 from __future__ import annotations
 
 from airq.plans import feed, readings, reports
+from airq.plans.common import Inputs
 
 
 def _plan(df) -> str:
@@ -38,8 +39,7 @@ def test_station_windows_are_not_single_partition(spark, small_dir):
 
 
 def test_merge_combines_before_the_shuffle(spark, small_dir):
-    plan = _plan(readings.merge_reading_history(spark, small_dir))
-    assert "partial_max" in plan
+    assert "partial_max" in _plan(Inputs(spark, small_dir).current)
 
 
 def test_nowcast_windows_per_station_day_after_hourly_partials(spark, small_dir):

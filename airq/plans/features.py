@@ -10,7 +10,7 @@ Building features turns current readings into one row per distinct reading:
 6. cap three skewed scaled features at their 1% and 99% quantiles.
 
 Steps 5 and 6 are fitted on the whole table, so one new reading can change
-every row; :func:`apply_fitted_scaling` reuses stored fits instead so that
+every row; :mod:`airq.plans.incremental` reuses stored fits instead so that
 old rows stay put.  The fitted ranges and caps are small dictionaries (two
 numbers per feature) that are applied as literals.
 """
@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from airq.functions.numeric import log1p_guarded
 from airq.functions.timefns import time_parts
 from airq.operators import cleaning, ordering, scaling
-from airq.operators.feed import latest_raw, readings
 from airq.plans.common import Inputs, with_aqi, with_reading_time
 from airq.plans.readings import with_change_rate
 from airq.schemas import CAPPED_FEATURES, FEATURE_SOURCES, FEATURES, LABEL, RAW_KEY, SCALED_FEATURES
@@ -50,20 +49,17 @@ class FeatureFit:
     caps: dict[str, tuple[float | None, float | None]] = field(default_factory=dict)
 
 
+def described_readings(deduped: DataFrame, bands) -> DataFrame:
+    """Readings with time, AQI, logs and calendar parts: all that each reading tells by itself."""
+    df = with_aqi(with_reading_time(deduped), bands)
+    logs = {f"{c}_log": log1p_guarded(c) for c in ("no", "so2", "nh3")}
+    return df.withColumns({**logs, **time_parts("reading_time")})
+
+
 def unscaled_features(raw_current: DataFrame, bands) -> DataFrame:
     """Distinct readings with AQI, change rate, logs and calendar parts (steps 1-3)."""
-    raw = cleaning.normalize_names(raw_current)
-    deduped = cleaning.dedup_readings(raw)
-    df = with_change_rate(with_aqi(with_reading_time(deduped), bands))
-    parts = time_parts("reading_time")
-    return df.withColumns(
-        {
-            "no_log": log1p_guarded("no"),
-            "so2_log": log1p_guarded("so2"),
-            "nh3_log": log1p_guarded("nh3"),
-            **parts,
-        }
-    )
+    deduped = cleaning.dedup_readings(cleaning.normalize_names(raw_current))
+    return with_change_rate(described_readings(deduped, bands))
 
 
 def numbered_features(raw_current: DataFrame, bands) -> DataFrame:
@@ -279,44 +275,3 @@ def load_fit(spark: SparkSession, path: str) -> FeatureFit:
     for r in spark.read.schema(FIT_SCHEMA).parquet(path).collect():
         (fit.ranges if r["kind"] == "range" else fit.caps)[r["name"]] = (r["low"], r["high"])
     return fit
-
-
-def new_feed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Feed readings whose (station, time) key is not in the current raw table yet."""
-    inputs = Inputs(spark, tables_dir)
-    feed_rows = latest_raw(readings(inputs.responses))
-    return feed_rows.join(inputs.current.select(*RAW_KEY), list(RAW_KEY), "left_anti")
-
-
-def features_for_new(
-    spark: SparkSession, tables_dir: str, fit: FeatureFit
-) -> DataFrame:
-    """Feature rows for readings that arrived after the fit, scaled and capped with ``fit``.
-
-    Change rates continue from each station's stored readings; ids continue
-    after the stored ones in (time, station) order; old rows are untouched.
-    """
-    inputs = Inputs(spark, tables_dir)
-    old = inputs.current.select(*RAW_KEY, *[c for c in inputs.current.columns if c not in RAW_KEY and c != "loaded_at"])
-    new = new_feed_readings(spark, tables_dir)
-    both = old.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
-    df = unscaled_features(both.drop("_new"), inputs.bands)
-    flagged = df.join(new.select(*RAW_KEY, F.lit(True).alias("_is_new")), list(RAW_KEY), "left")
-    fresh = flagged.where(F.col("_is_new"))
-    start = cleaning.dedup_readings(inputs.current).count()
-    numbered = ordering.global_row_number(fresh, ["reading_time", "station_id"], "_n").withColumn(
-        "id", F.col("_n") + F.lit(start)
-    )
-    scaled, _ = scale_and_cap(numbered.select("id", *RAW_KEY, LABEL, *FEATURE_SOURCES), fit)
-    return scaled
-
-
-def apply_fitted_scaling(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit ranges and caps on the stored readings, store them, and apply them to new feed readings."""
-    inputs = Inputs(spark, tables_dir)
-    _, fit = build_features_from(inputs.current, inputs.bands)
-    path = new_output_path(spark, "feature_fit")
-    save_fit(spark, fit, path)
-    stored = load_fit(spark, path)
-    out = features_for_new(spark, tables_dir, stored)
-    return out.select(*FEATURE_COLUMNS[:1], *RAW_KEY, *FEATURE_COLUMNS[1:])

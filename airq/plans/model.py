@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airq.operators import regression as reg
-from airq.plans.features import FEATURE_COLUMNS, apply_fitted_scaling, build_features_from, feature_frame
+from airq.plans.features import FEATURE_COLUMNS, build_features_from, feature_frame
 from airq.plans.common import Inputs
 from airq.schemas import LABEL, SCALED_FEATURES
-from airq.session import new_output_path
 
 SEED = 42
 TEST_FRACTION = 0.2
@@ -141,15 +140,3 @@ def residual_outliers(spark: SparkSession, tables_dir: str, k: int = 100) -> Dat
     # The window sees at most k rows: the limit above is a per-partition top-k merged once.
     rank = F.row_number().over(Window.orderBy(F.col("abs_error").desc(), F.col("id").asc()))
     return top.select(rank.cast("int").alias("rank"), "id", LABEL, "prediction", "abs_error")
-
-
-def score_new_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predict AQI for feed readings not yet in the stored table, with stored fits and coefficients."""
-    s = split(features(spark, tables_dir))
-    coefs = fitted(s)
-    path = new_output_path(spark, "model")
-    reg.coefficients_frame(spark, coefs).coalesce(1).write.mode("overwrite").parquet(path)
-    stored = {r["term"]: r["coefficient"] for r in spark.read.parquet(path).collect()}
-    new = apply_fitted_scaling(spark, tables_dir)
-    scored = reg.predict(complete(new), stored)
-    return scored.select("id", "station_id", "timestamp_str", LABEL, "prediction")

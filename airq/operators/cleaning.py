@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airq.functions.numeric import nan_to_null
-from airq.functions.timefns import normalize_key
+from airq.functions.timefns import normalize_key, parse_key, timestamp_key
 from airq.schemas import CONCENTRATIONS, RAW_KEY, VALUE_COLUMNS
 
 
@@ -101,10 +101,13 @@ def dedup_readings(raw: DataFrame, time_col: str = "timestamp_str", series: Sequ
     """Drop readings that repeat another reading of the same series in every value.
 
     Rows equal in the series columns and all nine value columns (NULL equal to
-    NULL) form one group, however far apart in time; the earliest time is kept.
-    Full-form keys sort chronologically, so the earliest key is the earliest time.
+    NULL) form one group, however far apart in time; the earliest time is kept,
+    as a full-form key.  Times are compared as timestamps, which lets Spark
+    aggregate by hash where strings would need a sort.  Keys that are no time
+    are kept, each once for its values.
     """
     group = [*series, *VALUE_COLUMNS]
-    keep = [c for c in raw.columns if c in group or c == time_col]
-    deduped = raw.groupBy(*group).agg(F.min(time_col).alias(time_col))
-    return deduped.select(*keep)
+    time = parse_key(time_col)
+    deduped = raw.groupBy(*group, F.when(time.isNull(), F.col(time_col)).alias("_no_time")).agg(F.min(time).alias("_time"))
+    deduped = deduped.withColumn(time_col, F.coalesce(timestamp_key("_time"), F.col("_no_time")))
+    return deduped.select(*[c for c in raw.columns if c in group or c == time_col])

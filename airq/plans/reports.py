@@ -17,8 +17,10 @@ from airq.functions.numeric import round_half_even
 from airq.functions.timefns import epoch_seconds, month_label, parse_key, seconds_between, truncate_to_hour
 from airq.operators import ordering
 from airq.operators.cleaning import merge_history
+from airq.operators.nearest import nearest_places
 from airq.plans.common import Inputs, day_of, with_aqi
 from airq.schemas import CONCENTRATIONS, RAW_KEY
+from airq.session import new_output_path
 
 WHITESPACE_EDGES = r"^\s+|\s+$"
 
@@ -459,3 +461,30 @@ def restated_monthly_aqi(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station and month, how late loads and corrections changed the mean AQI."""
     inputs = Inputs(spark, tables_dir)
     return restated_months(inputs.history, inputs.bands)
+
+
+def station_neighbour_deviation(spark: SparkSession, tables_dir: str, neighbours: int = 5) -> DataFrame:
+    """How far each station's daily AQI lies from the mean of its nearest stations'.
+
+    A sensor that drifts stands out against its surroundings even while the
+    air itself gets better or worse.
+    """
+    inputs = Inputs(spark, tables_dir)
+    daily = inputs.current_with_aqi().groupBy("station_id", F.to_date("reading_time").alias("day"))
+    daily = daily.agg(F.avg("calculated_aqi").alias("aqi")).where("aqi is not null")
+    path = new_output_path(spark, "daily_aqi")
+    daily.write.parquet(path)
+    daily = spark.read.parquet(path)
+
+    near = nearest_places(inputs.stations, "station_id", neighbours)
+    around = near.join(daily.withColumnRenamed("station_id", "neighbour"), "neighbour")
+    around = around.groupBy("station_id", "day").agg(F.avg("aqi").alias("around"))
+    deviation = F.col("aqi") - F.col("around")
+    compared = daily.join(around, ["station_id", "day"]).groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("days_compared"),
+        F.avg(deviation).alias("mean_deviation"),
+        F.avg(F.abs(deviation)).alias("mean_abs_deviation"),
+    )
+    return inputs.stations.select("station_id").join(compared, "station_id", "left").select(
+        "station_id", F.coalesce("days_compared", F.lit(0)).alias("days_compared"), "mean_deviation", "mean_abs_deviation"
+    )

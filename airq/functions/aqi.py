@@ -6,9 +6,8 @@ interpolation inside the band that holds the concentration; a value in a gap
 between bands, below the first band or above the last one has no sub-index.
 The overall AQI of a reading is its largest sub-index, rounded to two decimals.
 
-The band table is a small parameter table (80 rows in the shipped data), so it
-is read once on the driver, size-checked, and compiled into ``CASE WHEN``
-expressions.  The per-reading work is then a narrow, code-generated projection:
+A band table of the usual size (80 rows, say) is read once on the driver and
+compiled into ``CASE WHEN`` expressions.  The per-reading work is then a narrow, code-generated projection:
 no join, no shuffle and no Python on the executors.
 """
 
@@ -25,8 +24,8 @@ from airq.functions.numeric import greatest_of, round_half_even
 # Pollutants that have bands, in the order ties are resolved.
 BANDED_POLLUTANTS = ("pm2_5", "pm10", "co", "no2", "so2", "o3")
 DEFAULT_SCHEME = 1
-# A band table larger than this is not a parameter table; refuse to compile it.
-MAX_BAND_ROWS = 10_000
+# Larger band tables are joined instead of being compiled into expressions.
+MAX_BAND_ROWS = 1_000
 
 # Default concentration bands (scheme 1), the breakpoints of the US EPA AQI table the
 # features were defined with: (pollutant, low, high, aqi_low, aqi_high), both ends inclusive.
@@ -123,14 +122,12 @@ def default_bands() -> BandTable:
     return BandTable([Band(None, DEFAULT_SCHEME, *row) for row in DEFAULT_BANDS])
 
 
-def bands_from_table(bands: DataFrame, max_rows: int = MAX_BAND_ROWS) -> BandTable:
-    """Read a band table (``aqi_bands`` schema) after checking that it is small."""
+def bands_from_table(bands: DataFrame, max_rows: int = MAX_BAND_ROWS) -> BandTable | None:
+    """Read a band table (``aqi_bands`` schema), or return None if it has more than ``max_rows`` rows."""
     rows = bands.select(
         "band_id", "scheme_id", "pollutant", "low", "high", "aqi_low", "aqi_high"
     ).limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"band table has more than {max_rows} rows; it is not a parameter table")
-    return BandTable([Band(*r) for r in rows])
+    return BandTable([Band(*r) for r in rows]) if len(rows) <= max_rows else None
 
 
 def _col(c: Column | str) -> Column:

@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airq.functions.aqi import BANDED_POLLUTANTS, band_id, dominant, scheme_aqi, with_sub_indices
+from airq.functions.aqi import BANDED_POLLUTANTS, BandTable, band_id, dominant, scheme_aqi, with_sub_indices
 from airq.functions.numeric import fill_missing, log1p_guarded, round_half_even
 from airq.functions.timefns import normalize_key, parse_key, time_parts, timestamp_key
 from airq.operators import cleaning, ordering, scaling
-from airq.plans.common import Inputs, with_aqi, with_reading_time
+from airq.plans.common import Inputs, banded_values, with_aqi, with_reading_time
 from airq.schemas import CONCENTRATIONS, RAW_KEY, READING_HISTORY, VALUE_COLUMNS
 from airq.session import new_output_path
 from airq.sources import store
@@ -91,6 +91,8 @@ def aqi_per_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sub_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unrounded sub-index of each banded pollutant of each current reading (six rows per reading)."""
     inputs = Inputs(spark, tables_dir)
+    if not isinstance(inputs.bands, BandTable):
+        return banded_values(inputs.current, inputs.bands).select(*RAW_KEY, "pollutant", "sub_index")
     df = with_sub_indices(inputs.current, inputs.bands)
     pairs = ", ".join(f"'{p}', `_si_{p}`" for p in BANDED_POLLUTANTS)
     return df.selectExpr(
@@ -101,6 +103,8 @@ def sub_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def band_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The scheme-1 band holding each banded concentration of each current reading."""
     inputs = Inputs(spark, tables_dir)
+    if not isinstance(inputs.bands, BandTable):
+        return banded_values(inputs.current, inputs.bands).drop("sub_index")
     scheme = inputs.bands.scheme(1)
     df = inputs.current.withColumns({f"_band_{p}": band_id(p, scheme.get(p, [])) for p in BANDED_POLLUTANTS})
     triples = ", ".join(f"'{p}', `{p}`, `_band_{p}`" for p in BANDED_POLLUTANTS)
@@ -112,8 +116,8 @@ def band_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dominant_pollutant(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The pollutant whose sub-index sets each reading's AQI, with that sub-index."""
     inputs = Inputs(spark, tables_dir)
-    df = with_sub_indices(inputs.current, inputs.bands)
-    pollutant, top = dominant(df.columns, inputs.bands)
+    df = with_sub_indices(inputs.current, inputs.compiled_bands)
+    pollutant, top = dominant(df.columns, inputs.compiled_bands)
     out = df.select(*RAW_KEY, pollutant.alias("pollutant"), top.alias("sub_index"))
     return out.where(F.col("sub_index").isNotNull())
 
@@ -121,7 +125,7 @@ def dominant_pollutant(spark: SparkSession, tables_dir: str) -> DataFrame:
 def aqi_by_station_scheme(spark: SparkSession, tables_dir: str) -> DataFrame:
     """AQI of each current reading under its station's band scheme (default scheme when unknown)."""
     inputs = Inputs(spark, tables_dir)
-    known = inputs.bands.schemes
+    known = inputs.compiled_bands.schemes
     stations = inputs.stations.select(
         "station_id",
         F.when(F.col("scheme_id").isin(known), F.col("scheme_id")).otherwise(F.lit(1)).alias("_scheme"),
@@ -130,7 +134,7 @@ def aqi_by_station_scheme(spark: SparkSession, tables_dir: str) -> DataFrame:
     scheme = F.coalesce(F.col("_scheme"), F.lit(1)).cast("int")
     df = df.withColumn("scheme_id", scheme)
     return df.select(
-        *RAW_KEY, "scheme_id", scheme_aqi(df.columns, inputs.bands, "scheme_id").alias("calculated_aqi")
+        *RAW_KEY, "scheme_id", scheme_aqi(df.columns, inputs.compiled_bands, "scheme_id").alias("calculated_aqi")
     )
 
 

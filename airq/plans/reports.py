@@ -235,7 +235,7 @@ def feed_rating_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
 def band_gap_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per pollutant and cause, the non-NULL concentrations that match no scheme-1 band."""
     inputs = Inputs(spark, tables_dir)
-    scheme = inputs.bands.scheme(1)
+    scheme = inputs.compiled_bands.scheme(1)
     df = inputs.current
     entries = []
     for p in BANDED_POLLUTANTS:
@@ -261,7 +261,7 @@ def band_gap_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stations with a join-ready city key, a validated band scheme and service length in days."""
     inputs = Inputs(spark, tables_dir)
-    known = inputs.bands.schemes
+    known = inputs.compiled_bands.schemes
     valid = F.col("scheme_id").isin(known) & F.col("scheme_id").isNotNull()
     seconds = seconds_between("commissioned_at", "decommissioned_at")
     return inputs.stations.select(
@@ -306,7 +306,7 @@ def nowcast_pm25(spark: SparkSession, tables_dir: str, hours: int = 12) -> DataF
     so the window work is spread over (station, day) tasks.
     """
     inputs = Inputs(spark, tables_dir)
-    pm25_bands = inputs.bands.scheme(1).get("pm2_5", [])
+    pm25_bands = inputs.compiled_bands.scheme(1).get("pm2_5", [])
     hourly = inputs.current_with_time().groupBy(
         "station_id", truncate_to_hour("reading_time").alias("hour")
     ).agg(F.count(F.lit(1)).alias("readings"), F.avg("pm2_5").alias("hour_mean"))
@@ -460,7 +460,7 @@ def restated_months(history: DataFrame, bands: BandTable) -> DataFrame:
 def restated_monthly_aqi(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station and month, how late loads and corrections changed the mean AQI."""
     inputs = Inputs(spark, tables_dir)
-    return restated_months(inputs.history, inputs.bands)
+    return restated_months(inputs.history, inputs.compiled_bands)
 
 
 def station_neighbour_deviation(spark: SparkSession, tables_dir: str, neighbours: int = 5) -> DataFrame:

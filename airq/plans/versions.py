@@ -55,5 +55,5 @@ def publish_table_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     registry = Registry(spark, new_output_path(spark, "store"))
     early = inputs.history.where(F.col("loaded_at") < F.lit(FIRST_LOADS_END).cast("timestamp_ntz"))
     for loads in (early, inputs.history):
-        refresh_tables(registry, loads, inputs.bands)
+        refresh_tables(registry, loads, inputs.compiled_bands)
     return describe_tables(registry)

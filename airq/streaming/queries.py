@@ -51,7 +51,7 @@ def stream_hourly_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_aqi_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts for streamed readings with AQI above 200, appended exactly once."""
     base = new_output_path(spark, "alerts_stream")
-    bands = Inputs(spark, tables_dir).bands
+    bands = Inputs(spark, tables_dir).compiled_bands
     q = jobs.aqi_alerts_stream(_stream(spark, tables_dir), bands, f"{base}/alerts", f"{base}/checkpoint")
     q.awaitTermination()
     return jobs.read_alerts(spark, f"{base}/alerts")

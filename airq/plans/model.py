@@ -15,6 +15,7 @@ from airq.operators import regression as reg
 from airq.plans.features import FEATURE_COLUMNS, build_features_from, feature_frame
 from airq.plans.common import Inputs
 from airq.schemas import LABEL, SCALED_FEATURES
+from airq.session import new_output_path
 
 SEED = 42
 TEST_FRACTION = 0.2
@@ -140,3 +141,23 @@ def residual_outliers(spark: SparkSession, tables_dir: str, k: int = 100) -> Dat
     # The window sees at most k rows: the limit above is a per-partition top-k merged once.
     rank = F.row_number().over(Window.orderBy(F.col("abs_error").desc(), F.col("id").asc()))
     return top.select(rank.cast("int").alias("rank"), "id", LABEL, "prediction", "abs_error")
+
+
+def unseen_station_error(spark: SparkSession, tables_dir: str, min_train_rows: int = 100) -> DataFrame:
+    """Per station, the errors of a model that has seen all other stations but not this one."""
+    df, _ = feature_frame(spark, tables_dir)
+    path = new_output_path(spark, "complete_rows")
+    complete(df.select("station_id", *FEATURE_COLUMNS)).write.parquet(path)
+    rows = spark.read.parquet(path)
+    scored = rows.join(reg.fit_without_group(rows, "station_id", SCALED_FEATURES, LABEL), "station_id")
+    prediction = F.col("intercept")
+    for i, c in enumerate(SCALED_FEATURES):
+        prediction = prediction + F.col("coef")[i] * F.col(c)
+    error = F.when(F.col("train_rows") >= min_train_rows, prediction - F.col(LABEL))
+    return scored.groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("test_rows"),
+        F.first("train_rows").alias("train_rows"),
+        F.avg(error).alias("bias"),
+        F.avg(F.abs(error)).alias("mae"),
+        F.sqrt(F.avg(error * error)).alias("rmse"),
+    )

@@ -88,3 +88,29 @@ def test_correlations_symmetric_with_unit_diagonal(spark):
     assert got[("a", "b")] == pytest.approx(got[("b", "a")])
     assert got[("a", "b")] == pytest.approx(np.corrcoef([1, 2, 3], [2, 1, 7])[0, 1])
     assert F is not None
+
+
+def test_each_station_is_judged_by_the_others(spark, small_dir):
+    pdf = model.complete(feature_frame(spark, small_dir)[0].select("station_id", *FEATURE_COLUMNS)).toPandas()
+    found = {r["station_id"]: tuple(r)[1:] for r in model.unseen_station_error(spark, small_dir).collect()}
+    assert found.keys() == set(pdf.station_id)
+    x, y = pdf[list(SCALED_FEATURES)].to_numpy(float), pdf[LABEL].to_numpy(float)
+    for station, row in found.items():
+        own = (pdf.station_id == station).to_numpy()
+        past_x, past_y = x[~own], y[~own]
+        coef = np.linalg.lstsq(past_x - past_x.mean(0), past_y - past_y.mean(), rcond=1e-10)[0]
+        error = past_y.mean() + (x[own] - past_x.mean(0)) @ coef - y[own]
+        want = (own.sum(), (~own).sum(), error.mean(), np.abs(error).mean(), np.sqrt((error**2).mean()))
+        assert row == pytest.approx(want, rel=1e-6, abs=1e-8)
+
+
+def test_actual_vs_predicted_values(spark, small_dir, split_rows):
+    found = {r["id"]: r for r in model.actual_vs_predicted(spark, small_dir).collect()}
+    x, y = _design(split_rows[~split_rows.is_test])
+    coef, *_ = np.linalg.lstsq(x, y, rcond=None)
+    test = split_rows[split_rows.is_test]
+    labels = [r[0] for r in model.features(spark, small_dir).select(LABEL).collect() if r[0] is not None]
+    assert sorted(found) == sorted(test.id)
+    for i, actual, predicted in zip(test.id, test[LABEL], _design(test)[0] @ coef):
+        r = found[i]
+        assert tuple(r) == (i, actual, pytest.approx(predicted, rel=1e-6, abs=1e-6), min(labels), max(labels))

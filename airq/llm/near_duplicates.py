@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airq.llm.common import row_key, written
@@ -27,6 +27,7 @@ SKETCHES = 10
 SIMILARITY = 0.8
 BITMAP_LONGS = 32
 BLOCK = 512  # documents of a bucket that one task compares with others at a time
+HUBS = 16  # documents with which a bucket is compared before all pairs are
 
 _WEIGHTS = np.random.default_rng(11).integers(1, 2**63, SHINGLE, np.uint64) | np.uint64(1)
 _ORDERS = np.random.default_rng(13).integers(1, 2**63, SKETCHES, np.uint64) | np.uint64(1)
@@ -150,12 +151,8 @@ def _with_roots(buckets: DataFrame, links: DataFrame) -> DataFrame:
     return buckets.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
 
 
-def _open_pairs(parted: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """All pairs of a bucket that are in different classes and whose bitmaps allow a link.
-
-    Of two such documents one at least is outside the bucket's largest class.
-    Those outside are compared with all others, a block of these at a time.
-    """
+def _parted_members(parted: DataFrame, texts: DataFrame) -> DataFrame:
+    """Documents of buckets that hold several classes, with the bucket's largest class and their bitmaps."""
     bucket = ["band", "value"]
     sizes = parted.groupBy(*bucket, "root").agg(F.count(F.lit(1)).alias("rows")).groupBy(*bucket)
     sizes = sizes.agg(F.max_by("root", "rows").alias("main"), F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("parts"))
@@ -164,18 +161,31 @@ def _open_pairs(parted: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     set_bits = F.aggregate("bitmap", F.lit(0), lambda n, bits: n + F.bit_count(bits))
     # Shingles that fell on a bit already set may be shared, too.
     texts = texts.select("doc_id", "n_shingles", "bitmap", (F.col("n_shingles") - set_bits).alias("hidden"))
-    members = written(members.join(texts, "doc_id"), "open-buckets")
-    x = members.where("root <> main").withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
-    y = members.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+    return written(members.join(texts, "doc_id"), "open-buckets")
+
+
+def _hubs(members: DataFrame) -> DataFrame:
+    """A document of each class of a bucket, for as many classes as ``HUBS``."""
+    firsts = members.groupBy("band", "value", "root").agg(F.min("doc_id").alias("doc_id"))
+    order = Window.partitionBy("band", "value").orderBy(F.xxhash64("root"), "root")
+    firsts = firsts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= HUBS)
+    return members.join(firsts.select("band", "value", "doc_id"), ["band", "value", "doc_id"], "left_semi")
 
+
+def _possible_pairs(some: DataFrame, members: DataFrame, least: float) -> DataFrame:
+    """Pairs of ``some`` documents and others of their bucket, in different classes, whose bitmaps allow a link.
+
+    A bucket's documents are dealt over tasks in blocks, and ``some`` meet each block.
+    """
+    x = some.withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+    y = members.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
     n, m = F.col("x.n_shingles"), F.col("y.n_shingles")
     common = sum(F.bit_count(F.get("x.bitmap", F.lit(i)).bitwiseAND(F.get("y.bitmap", F.lit(i)))) for i in range(BITMAP_LONGS))
     shared = common + F.least("x.hidden", "y.hidden")
-    same_block = functools.reduce(Column.__and__, [F.col(f"x.{c}") == F.col(f"y.{c}") for c in (*bucket, "block")])
-    once = (F.col("y.root") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id"))
+    same_block = functools.reduce(Column.__and__, [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("band", "value", "block")])
     close = (F.least(n, m) >= F.greatest(n, m) * F.lit(least)) & (shared * F.lit(1 + least) >= (n + m) * F.lit(least) - F.lit(1e-6))
-    pairs = x.alias("x").join(y.alias("y"), same_block & (F.col("x.root") != F.col("y.root")) & once & close)
-    return pairs.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
+    pairs = x.alias("x").join(y.alias("y"), same_block & (F.col("x.root") != F.col("y.root")) & close)
+    return pairs.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
 
 
 def _verified(pairs: DataFrame, items: DataFrame, least: float) -> DataFrame:
@@ -204,9 +214,10 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
 
     In each bucket of equal sketches all documents are first compared with one.
     Where that leaves a bucket in parts, its documents are dealt again by pairs
-    of sketches, which unrelated texts hardly share.  Documents of a bucket that
-    are in different classes even then are compared with each other, unless
-    their bitmaps rule out a link.  So large groups cost few comparisons, and
+    of sketches, which unrelated texts hardly share.  A bucket that still holds
+    several classes is compared with a document of each of some, and in the end
+    all documents outside its largest class are compared with the others,
+    unless their bitmaps rule out a link.  So large groups cost few comparisons, and
     every two documents that share a sketch and are alike end in one class.
     """
     sketched = written(_sketched(docs), "order-minhash")
@@ -229,9 +240,14 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
     again = again.select("doc_id", "n_shingles", "band", "value", F.explode(F.array(*others)).alias("next"))
     pairs = _hub_pairs(again, ["band", "value", "next"], least).distinct().join(links, ["a", "b"], "left_anti")
     links = links.union(written(_verified(pairs, items, least), "links"))
-    parted = written(_with_roots(buckets.drop("sketches"), links), "parted-buckets")
-    pairs = written(_open_pairs(parted, distinct.select("doc_id", "n_shingles", "bitmap"), least).distinct(), "open-pairs")
-    links = links.union(written(_verified(pairs, items, least), "links"))
+    # Most of what is left in a large group of copies ends in one class with the
+    # first hubs, so that few documents remain to be compared with all others.
+    bitmaps_of = distinct.select("doc_id", "n_shingles", "bitmap")
+    for choose in (_hubs, lambda members: members.where("root <> main")):
+        parted = written(_with_roots(buckets.drop("sketches"), links), "parted-buckets")
+        members = _parted_members(parted, bitmaps_of)
+        pairs = written(_possible_pairs(choose(members), members, least).join(links, ["a", "b"], "left_anti"), "open-pairs")
+        links = links.union(written(_verified(pairs, items, least), "links"))
     roots = connected_components(links)
 
     return (

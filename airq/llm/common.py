@@ -54,6 +54,14 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def free_name(name: str, *tables: DataFrame) -> str:
+    """``name``, made longer until no column of ``tables`` is called so."""
+    taken = {c.lower() for table in tables for c in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def hash_unit(*keys: Column) -> Column:
     """A number strictly between 0 and 1 drawn from a hash of ``keys``."""
     return (F.shiftrightunsigned(F.xxhash64(*keys), 11) + F.lit(0.5)) / F.lit(float(2**53))

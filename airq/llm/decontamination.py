@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airq.llm.common import row_key
+from airq.llm.common import free_name, row_key
 from airq.llm.words import hash_words
 
 BLOCK = 16  # words; a passage is three blocks, and one begins at each block
@@ -238,7 +238,11 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, limits: Limits =
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; all columns stay."""
+    """``docs`` without the documents that hold a benchmark item; all columns stay.
+
+    Documents with a null or empty text hold none.  Repeated rows stay or go together.
+    """
+    key = free_name("_key", docs)
     found = find_benchmark_items(docs.select(row_key().alias("doc_id"), "text"), benchmark, limits)
-    found = found.select(F.col("doc_id").alias("__key")).distinct()
-    return docs.join(found, row_key() == F.col("__key"), "left_anti")
+    found = found.select(F.col("doc_id").alias(key)).distinct()
+    return docs.join(found, row_key() == F.col(key), "left_anti")

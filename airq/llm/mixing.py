@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airq.llm.common import broadcast_up_to, hash_unit, word_count, written
+from airq.llm.common import broadcast_up_to, free_name, hash_unit, word_count, written
 
 # Largest table of sources that is broadcast to the documents.
 BROADCAST_SOURCES = 100_000
@@ -82,12 +82,17 @@ def mix_plan(docs: DataFrame, **options) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
-    """The mixed corpus: the rows and columns of ``docs``, each as often as its source's rate asks."""
+    """The mixed corpus: the rows and columns of ``docs``, each as often as its source's rate asks.
+
+    Nulls and ties are handled as in :func:`mix_plan`.  Repeated rows of the
+    same id and text get the same number of copies, and no table gives no rows.
+    """
     sizes = docs.select("source", word_count(F.col("text")).alias("size"))
+    source, size, target, copy = (free_name(name, docs) for name in ("_source", "_size", "_target", "_copy"))
     targets = written(source_targets(sizes, **options), "mix-targets").select(
-        F.col("source").alias("__source"), F.col("source_size").alias("__size"), F.col("target").alias("__target")
+        F.col("source").alias(source), F.col("source_size").alias(size), F.col("target").alias(target)
     )
-    joined = docs.join(broadcast_up_to(targets, BROADCAST_SOURCES), F.col("source").eqNullSafe(F.col("__source")))
-    times = copies(F.col("__target"), F.col("__size"), F.col("doc_id"), F.xxhash64("text"))
-    repeated = joined.withColumn("__copy", F.explode(F.array_repeat(F.lit(0), times)))
+    joined = docs.join(broadcast_up_to(targets, BROADCAST_SOURCES), F.col("source").eqNullSafe(F.col(source)))
+    times = copies(F.col(target), F.col(size), F.col("doc_id"), F.xxhash64("text"))
+    repeated = joined.withColumn(copy, F.explode(F.array_repeat(F.lit(0), times)))
     return repeated.select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airq.llm.common import row_key, written
+from airq.llm.common import free_name, row_key, written
 from airq.llm.graph import connected_components
 from airq.llm.words import Words, hash_words, mix
 
@@ -264,8 +264,10 @@ def keep_one_of_each_class(docs: DataFrame, least: float = SIMILARITY) -> DataFr
     Of repeated rows one stays.  Documents without a word have no duplicates
     but those of the same id and text.
     """
-    keyed = docs.withColumn("__key", row_key())
-    classes = near_duplicate_classes(keyed.select(F.col("__key").alias("doc_id"), "text"), least)
-    ids = keyed.select("doc_id", "__key").join(classes.withColumnRenamed("doc_id", "__key").distinct(), "__key")
-    firsts = ids.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__key")).alias("first"))
-    return keyed.join(firsts.select("first.__key"), "__key", "left_semi").dropDuplicates(["__key"]).drop("__key")
+    key = free_name("_key", docs)
+    keyed = docs.withColumn(key, row_key())
+    classes = near_duplicate_classes(keyed.select(F.col(key).alias("doc_id"), "text"), least)
+    ids = keyed.select("doc_id", key).join(classes.withColumnRenamed("doc_id", key).distinct(), key)
+    firsts = ids.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", F.col(key).alias("key"))).alias("first"))
+    firsts = firsts.select(F.col("first.key").alias(key))
+    return keyed.join(firsts, key, "left_semi").dropDuplicates([key]).drop(key)

@@ -3,7 +3,8 @@
 Each text is reduced to two histograms, of character classes and of its
 language's most common words.  They are compared with the reference of that
 language by Jensen-Shannon distance.  A language without a list of common words
-is judged by its character classes only.  The references come from the corpus: its
+is judged by its character classes only, and a text of no known language by how
+much of it is neither letters nor blanks.  The references come from the corpus: its
 texts are dealt into strata by a hash, and the reference is the median stratum,
 so a large group of copies, which lies in one stratum, can't bend it.
 """
@@ -21,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airq.llm.common import WORD, row_key, written
+from airq.llm.common import WORD, free_name, row_key, written
 
 # The most common words of each language.
 COMMON_WORDS = {
@@ -34,6 +35,8 @@ CLASSES = ("lower", "upper", "accented", "digit", "space", "newline", "punctuati
 PUNCTUATION = set(".,;:!?'\"()-")
 SYMBOLS = "#*$%&|<>"
 STRATA = 32
+# A language whose texts lie in fewer strata has no reference of its own.
+MIN_STRATA = 8
 # Characters from this code on count as "other".
 LAST_CODE = 0x250
 
@@ -64,6 +67,8 @@ def _class_of(code: int) -> str:
     return "symbol" if unicodedata.category(char)[0] in "PS" else "other"
 
 
+# Classes told apart where no language is known: letters of any script and blanks count as one.
+_ANY_LANGUAGE = np.array([0 if c in ("lower", "upper", "accented", "space", "other") else i for i, c in enumerate(CLASSES)])
 _CLASS_OF_CODE = np.array([CLASSES.index(_class_of(c)) for c in range(LAST_CODE)] + [CLASSES.index("other")])
 _FORMS = {
     lang: [(form, i) for i, w in enumerate(words) for form in (w, w.capitalize(), w + ".", w + ",")]
@@ -142,14 +147,30 @@ def profile_documents(docs: DataFrame) -> DataFrame:
     return rows.mapInPandas(profiles, f"doc_id {key}, stratum bigint, {_PROFILE}")
 
 
+def of_any_language(classes: np.ndarray) -> np.ndarray:
+    """Character classes with letters and blanks added up, which all languages have in like shares."""
+    together = np.zeros(classes.shape)
+    np.add.at(together.T, _ANY_LANGUAGE, classes.T)
+    return together
+
+
 def language_references(profiles: DataFrame) -> dict[str, dict[str, list[float]]]:
-    """For each language, the median shares of both histograms over the strata."""
+    """For each language, the median shares of both histograms over the strata.
+
+    The entry "" is for texts of no language or of one with too few texts.
+    """
     sizes = {"classes": len(CLASSES), "common": 1 + _LISTED}
     sums = [F.sum(F.get(name, F.lit(i))).alias(f"{name}{i}") for name, size in sizes.items() for i in range(size)]
     # At most STRATA rows for each language.
-    rows = profiles.where("language IS NOT NULL").groupBy("language", "stratum").agg(*sums).toPandas().fillna(0)
+    rows = profiles.groupBy(F.coalesce("language", F.lit("")).alias("language"), "stratum").agg(*sums).toPandas().fillna(0)
     references: dict[str, dict[str, list[float]]] = {}
+    everything = rows.groupby("stratum").sum(numeric_only=True)
+    classes = of_any_language(everything[[f"classes{i}" for i in range(len(CLASSES))]].to_numpy(float))
+    shares = np.median(classes / np.maximum(classes.sum(axis=1, keepdims=True), 1), axis=0) if len(classes) else classes.sum(axis=0)
+    references[""] = {"classes": (shares / max(shares.sum(), 1e-12)).tolist()}
     for language, strata in rows.groupby("language"):
+        if not language or len(strata) < MIN_STRATA:
+            continue
         references[language] = {}
         for name, size in sizes.items():
             counts = strata[[f"{name}{i}" for i in range(size)]].to_numpy(float)
@@ -177,7 +198,9 @@ def judge_quality(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
 
     ``base_failed`` marks texts that are too short or repeat themselves;
     ``kept`` is false for those and for texts whose character classes or common
-    words are too far from their language.  Every input row has a row; null
+    words are too far from their language.  Without a known language, or with
+    too few texts of it, letters and blanks are set against other characters as
+    in the whole corpus.  Every input row has a row; null
     and empty texts have no words and fail.  Columns other than doc_id, text
     and lang are ignored.
     """
@@ -186,8 +209,12 @@ def judge_quality(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
 
     def distances(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch = batch.assign(class_distance=0.0, word_distance=0.0)  # stays so without a known language
-            for language, rows in batch.groupby("language"):
+            batch = batch.assign(class_distance=0.0, word_distance=0.0)
+            known = batch["language"].isin([language for language in references if language])
+            if not known.all():
+                counts = of_any_language(np.stack(batch.loc[~known, "classes"].to_numpy()))
+                batch.loc[~known, "class_distance"] = js_distance(counts, np.array(references[""]["classes"]))
+            for language, rows in batch[known].groupby("language"):
                 for name, column in (("classes", "class_distance"), ("common", "word_distance")):
                     counts = np.stack(rows[name].to_numpy())
                     batch.loc[rows.index, column] = js_distance(counts, np.array(references[language][name]))
@@ -213,7 +240,11 @@ def judge_quality(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
 
 
 def drop_poor_documents(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """The rows of ``docs`` that :func:`judge_quality` keeps, with all columns."""
+    """The rows of ``docs`` that :func:`judge_quality` keeps, with all columns.
+
+    Documents with a null or empty text go.  Repeated rows stay or go together.
+    """
+    key = free_name("_key", docs)
     judged = judge_quality(docs.select(F.xxhash64(row_key(), "lang").alias("doc_id"), "text", "lang"), limits)
-    kept = judged.where("kept").select(F.col("doc_id").alias("__key"))
-    return docs.join(kept, F.xxhash64(row_key(), "lang") == F.col("__key"), "left_semi")
+    kept = judged.where("kept").select(F.col("doc_id").alias(key))
+    return docs.join(kept, F.xxhash64(row_key(), "lang") == F.col(key), "left_semi")

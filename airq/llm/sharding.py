@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airq.llm.common import hash_unit, written
+from airq.llm.common import free_name, hash_unit, written
 
 # Rows of one shard are numbered in this many groups, so none is large.
 SLOT_GROUPS = 4096
@@ -71,7 +71,7 @@ def place(docs: DataFrame, tree: list[Shard], key: str = "doc_id", name: str = "
     regions: dict[int, float] = {}
     for leaf in tree:
         regions[leaf.region] = regions.get(leaf.region, 0.0) + leaf.weight
-    region, rack = f"__{name}_region", f"__{name}_rack"
+    region, rack = free_name("_region", docs), free_name("_rack", docs)
     hashed = F.col(key)
     return (
         docs.withColumn(region, _draw(hashed, "region", regions))

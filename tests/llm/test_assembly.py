@@ -84,3 +84,12 @@ def test_pipeline_stages_keep_the_columns(spark, small_dir):
     sharded = run(spark, small_dir)
     assert sharded.columns == [*docs.columns, "shard"]
     assert 0 < sharded.select("doc_id").distinct().count() < docs.count()
+
+
+def test_stages_leave_other_columns_alone(spark, small_dir):
+    names = ["_key", "_copy", "_source", "_size", "_target", "_region", "_rack", "class_id", "block"]
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    docs = docs.withColumns({n: F.concat(F.lit(n), F.col("doc_id").cast("string")) for n in names})
+    for _, stage in STAGES:
+        rows = stage(spark, docs, small_dir).select("doc_id", *names).collect()
+        assert rows and all(r[n] == f"{n}{r['doc_id']}" for r in rows for n in names)

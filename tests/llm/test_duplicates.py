@@ -105,6 +105,28 @@ def test_edited_copies_meet_their_original_whatever_its_id(spark):
     assert classes == {i: 0 if i < 30 else i for i, _ in rows}
 
 
+def test_classes_join_what_all_pairs_would(spark):
+    rng = random.Random(8)
+    texts = []
+    for group in range(12):
+        original = prose(1000 + group, 120)
+        for _ in range(12):
+            copy = list(original)
+            for at in rng.sample(range(len(copy)), rng.choice([1, 2, 3])):
+                copy[at] = "edited" + str(rng.random())
+            texts.append(" ".join(copy))
+    rng.shuffle(texts)
+    windows = [[tuple(t.split()[i : i + 5]) for i in range(len(t.split()) - 4)] for t in texts]
+    # Edits replace single words, so shared shingles keep their order and a set tells how many there are.
+    sets = [set(w) for w in windows]
+    pairs = [(i, j) for i in range(len(texts)) for j in range(i) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
+    classes = {r["doc_id"]: r["class_id"] for r in near_duplicate_classes(documents(spark, list(enumerate(texts)))).collect()}
+    joined = sum(classes[i] == classes[j] for i, j in pairs)
+    assert len(pairs) > 100 and joined >= 0.9 * len(pairs)
+    unlike = [(i, j) for i in range(len(texts)) for j in range(i) if not sets[i] & sets[j]]
+    assert all(classes[i] != classes[j] for i, j in unlike)
+
+
 def test_alignment_counts_shared_items_in_order():
     a = np.arange(100, dtype=np.uint32)
     assert aligned_similarity(a, a) == 1

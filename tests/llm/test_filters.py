@@ -12,7 +12,7 @@ from airq.llm.decontamination import common_words, drop_contaminated, find_bench
 from airq.llm.quality import COMMON_WORDS, drop_poor_documents, js_distance, judge_quality, profile, repeated_words
 from airq.llm.secret_scan import describe_spans, fit_markov, labelled_tokens, randomness, scan_secrets
 from airq.llm.url_filter import Rule, fit_cascade, is_listed, judge_urls
-from llm.rows import documents, prose
+from llm.rows import SCHEMA, documents, prose
 
 
 def test_repeated_words_counts_all_windows():
@@ -144,3 +144,15 @@ def test_markov_model_tells_random_strings_apart(spark, markov):
     assert held_out.where(randomness(F.col("token"), markov) > 0).count() >= 380
     names = spark.createDataFrame([("customer_identifier",), ("international_account",)], "token string")
     assert names.where(randomness(F.col("token"), markov) > 0).count() == 0
+
+
+def test_symbols_are_no_text_in_any_language(spark):
+    rows = [(i, " ".join(prose(i, 80)), "en", "src", "x") for i in range(60)]
+    # Made up: symbols alone, and letters of a script that few texts have.
+    symbols = " ".join("#%&|*<>=+"[i % 7 :] + str(i) + "$" * (i % 5) for i in range(120))
+    script = " ".join("".join(chr(0x4E00 + (i * j) % 900) for j in range(1, 8)) for i in range(1, 90))
+    rows += [(100 + i, symbols + f" {i}", lang, "src", "x") for i, lang in enumerate([None, "xx", "en"])]
+    rows += [(200 + i, script + f" {i}", lang, "src", "x") for i, lang in enumerate([None, "zh"])]
+    judged = {r["doc_id"]: (r["base_failed"], r["kept"]) for r in judge_quality(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert {i: judged[i] for i in (100, 101, 102)} == dict.fromkeys((100, 101, 102), (False, False))
+    assert all(kept for i, (_, kept) in judged.items() if i not in (100, 101, 102))

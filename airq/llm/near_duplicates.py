@@ -27,7 +27,8 @@ SKETCHES = 10
 SIMILARITY = 0.8
 BITMAP_LONGS = 32
 BLOCK = 512  # documents of a bucket that one task compares with others at a time
-HUBS = 16  # documents with which a bucket is compared before all pairs are
+HUBS = 32  # documents with which a bucket is compared in one turn
+HUB_TURNS = 2
 
 _WEIGHTS = np.random.default_rng(11).integers(1, 2**63, SHINGLE, np.uint64) | np.uint64(1)
 _ORDERS = np.random.default_rng(13).integers(1, 2**63, SKETCHES, np.uint64) | np.uint64(1)
@@ -151,9 +152,20 @@ def _with_roots(buckets: DataFrame, links: DataFrame) -> DataFrame:
     return buckets.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
 
 
-def _parted_members(parted: DataFrame, texts: DataFrame) -> DataFrame:
+def _dealt_by_pairs(parted: DataFrame) -> DataFrame:
+    """Documents of buckets with several classes, dealt again by pairs of sketches (``next`` is the other one).
+
+    Alike texts share most of their sketches, and unrelated ones with a passage
+    in common hardly ever two.
+    """
+    mixed = parted.groupBy("band", "value").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+    again = parted.join(mixed.where("low <> high"), ["band", "value"])
+    others = [F.struct(F.lit(i).alias("step"), F.get("sketches", (F.col("band") + i) % SKETCHES).alias("other")) for i in (1, 2, 3)]
+    return again.select("doc_id", "n_shingles", "root", "band", "value", F.explode(F.array(*others)).alias("next"))
+
+
+def _parted_members(parted: DataFrame, texts: DataFrame, bucket: list[str]) -> DataFrame:
     """Documents of buckets that hold several classes, with the bucket's largest class and their bitmaps."""
-    bucket = ["band", "value"]
     sizes = parted.groupBy(*bucket, "root").agg(F.count(F.lit(1)).alias("rows")).groupBy(*bucket)
     sizes = sizes.agg(F.max_by("root", "rows").alias("main"), F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("parts"))
     blocks = F.ceil(F.col("rows") / BLOCK).alias("blocks")
@@ -164,15 +176,14 @@ def _parted_members(parted: DataFrame, texts: DataFrame) -> DataFrame:
     return written(members.join(texts, "doc_id"), "open-buckets")
 
 
-def _hubs(members: DataFrame) -> DataFrame:
-    """A document of each class of a bucket, for as many classes as ``HUBS``."""
-    firsts = members.groupBy("band", "value", "root").agg(F.min("doc_id").alias("doc_id"))
-    order = Window.partitionBy("band", "value").orderBy(F.xxhash64("root"), "root")
-    firsts = firsts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= HUBS)
-    return members.join(firsts.select("band", "value", "doc_id"), ["band", "value", "doc_id"], "left_semi")
+def _hubs(members: DataFrame, bucket: list[str], turn: int) -> DataFrame:
+    """``HUBS`` documents of each bucket, others in each turn; most are of its large classes."""
+    order = Window.partitionBy(*bucket).orderBy(F.xxhash64(F.lit(turn), "doc_id"), "doc_id")
+    chosen = members.select(*bucket, "doc_id").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= HUBS)
+    return members.join(chosen.drop("rank"), [*bucket, "doc_id"], "left_semi")
 
 
-def _possible_pairs(some: DataFrame, members: DataFrame, least: float) -> DataFrame:
+def _possible_pairs(some: DataFrame, members: DataFrame, bucket: list[str], least: float) -> DataFrame:
     """Pairs of ``some`` documents and others of their bucket, in different classes, whose bitmaps allow a link.
 
     A bucket's documents are dealt over tasks in blocks, and ``some`` meet each block.
@@ -180,9 +191,10 @@ def _possible_pairs(some: DataFrame, members: DataFrame, least: float) -> DataFr
     x = some.withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
     y = members.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
     n, m = F.col("x.n_shingles"), F.col("y.n_shingles")
-    common = sum(F.bit_count(F.get("x.bitmap", F.lit(i)).bitwiseAND(F.get("y.bitmap", F.lit(i)))) for i in range(BITMAP_LONGS))
+    # A sum written out over all numbers is more code than the JVM will compile.
+    common = F.aggregate(F.zip_with("x.bitmap", "y.bitmap", lambda a, b: F.bit_count(a.bitwiseAND(b))), F.lit(0), lambda sum_, n: sum_ + n)
     shared = common + F.least("x.hidden", "y.hidden")
-    same_block = functools.reduce(Column.__and__, [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("band", "value", "block")])
+    same_block = functools.reduce(Column.__and__, [F.col(f"x.{c}") == F.col(f"y.{c}") for c in (*bucket, "block")])
     close = (F.least(n, m) >= F.greatest(n, m) * F.lit(least)) & (shared * F.lit(1 + least) >= (n + m) * F.lit(least) - F.lit(1e-6))
     pairs = x.alias("x").join(y.alias("y"), same_block & (F.col("x.root") != F.col("y.root")) & close)
     return pairs.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
@@ -212,13 +224,14 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
     keep a null class unless their text occurs under an id.  Other columns are
     ignored.
 
-    In each bucket of equal sketches all documents are first compared with one.
-    Where that leaves a bucket in parts, its documents are dealt again by pairs
-    of sketches, which unrelated texts hardly share.  A bucket that still holds
-    several classes is compared with a document of each of some, and in the end
-    all documents outside its largest class are compared with the others,
-    unless their bitmaps rule out a link.  So large groups cost few comparisons, and
-    every two documents that share a sketch and are alike end in one class.
+    In each bucket of equal sketches all documents are first compared with one,
+    and where that leaves a bucket in parts, with one for each pair of sketches.
+    Then some more documents of each bucket are compared with the others, which
+    leaves few outside the class of a large group of copies.  In the end these
+    are compared with all documents that share two sketches with them and are
+    in another class, unless their bitmaps rule out a link.  Texts that are
+    alike share six of the ten sketches on average, so of a thousand such pairs
+    about three are never compared, and even those mostly meet through others.
     """
     sketched = written(_sketched(docs), "order-minhash")
     leaders = written(
@@ -233,20 +246,17 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
     items = items.dropDuplicates(["doc_id"])
 
     links = written(_verified(_hub_pairs(buckets, ["band", "value"], least).distinct(), items, least), "links")
-    parted = _with_roots(buckets, links)
-    mixed = parted.groupBy("band", "value").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-    again = parted.join(mixed.where("low <> high"), ["band", "value"])
-    others = [F.struct(F.lit(i).alias("step"), F.get("sketches", (F.col("band") + i) % SKETCHES).alias("other")) for i in (1, 2, 3)]
-    again = again.select("doc_id", "n_shingles", "band", "value", F.explode(F.array(*others)).alias("next"))
+    again = _dealt_by_pairs(_with_roots(buckets, links))
     pairs = _hub_pairs(again, ["band", "value", "next"], least).distinct().join(links, ["a", "b"], "left_anti")
     links = links.union(written(_verified(pairs, items, least), "links"))
-    # Most of what is left in a large group of copies ends in one class with the
-    # first hubs, so that few documents remain to be compared with all others.
     bitmaps_of = distinct.select("doc_id", "n_shingles", "bitmap")
-    for choose in (_hubs, lambda members: members.where("root <> main")):
-        parted = written(_with_roots(buckets.drop("sketches"), links), "parted-buckets")
-        members = _parted_members(parted, bitmaps_of)
-        pairs = written(_possible_pairs(choose(members), members, least).join(links, ["a", "b"], "left_anti"), "open-pairs")
+    for turn in (*range(HUB_TURNS), None):
+        parted, bucket = _with_roots(buckets, links), ["band", "value"]
+        if turn is None:
+            parted, bucket = _dealt_by_pairs(parted), [*bucket, "next"]
+        members = _parted_members(written(parted.select("doc_id", "root", *bucket), "parted-buckets"), bitmaps_of, bucket)
+        some = members.where("root <> main") if turn is None else _hubs(members, bucket, turn)
+        pairs = written(_possible_pairs(some, members, bucket, least).join(links, ["a", "b"], "left_anti"), "open-pairs")
         links = links.union(written(_verified(pairs, items, least), "links"))
     roots = connected_components(links)
 

@@ -53,8 +53,3 @@ def greatest_of(cols: list[Column]) -> Column:
     if len(cols) == 1:
         return cols[0]
     return F.greatest(*cols)
-
-
-def safe_ratio(num: Column, den: Column) -> Column:
-    """num / den, NULL when den is 0 or NULL (never raises in ANSI mode)."""
-    return F.when(den != F.lit(0), num / den)

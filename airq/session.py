@@ -44,11 +44,6 @@ def work_dir(spark: SparkSession) -> str:
     return folder
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make sure ``DataFrame.checkpoint()`` has a reliable directory to write to."""
-    work_dir(spark)
-
-
 def new_output_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the work dir for one run of a job."""
     return f"{work_dir(spark)}/{name}/{uuid.uuid4().hex}"

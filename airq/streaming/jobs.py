@@ -9,7 +9,7 @@ never counts a row twice or loses one:
   the highest ``seq`` wins, whatever batch it arrives in.
 * :func:`status_report_stream` and :func:`hourly_readings_stream` keep a slim
   copy of each response keyed by ``seq`` (so replays dedupe), then recompute
-  only the month partitions that the batch touched.  No watermark is used:
+  only the stations and days or hours that the batch touched.  No watermark is used:
   late rows, even weeks late, update the days they belong to.
 * :func:`aqi_alerts_stream` appends alerts through the exactly-once file sink.
 """

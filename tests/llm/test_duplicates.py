@@ -6,8 +6,10 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from airq.llm import repeated_passages
 from airq.llm.near_duplicates import aligned_similarity, keep_one_of_each_class, near_duplicate_classes
 from airq.llm.repeated_passages import remove_repeated_passages
 from airq.llm.similar_lines import drop_repeated_lines, repeated_lines
@@ -51,6 +53,29 @@ def test_passages_by_brute_force(spark):
     assert all(r["n_bytes"] == len(r["kept"]) + sum(r["ends"]) - sum(r["starts"]) for r in found)
 
 
+def test_a_phrase_of_most_documents_is_spread_over_buckets(spark):
+    phrase = " ".join(prose(7, 5))
+    rows = [(i, " ".join([*prose(100 + i, 9), phrase, *prose(100 + i // 2 * 1000, 9)])) for i in range(40)]
+    found = remove_repeated_passages(documents(spark, rows), chunk_bytes=300, common=3).collect()
+    assert [bytes(r["kept"]) for r in sorted(found)] == _without_repeats(rows)
+
+
+def test_text_sorted_at_a_time_does_not_grow_with_the_bucket(monkeypatch):
+    # Every piece has a 32-byte phrase of its pair's, and other text around it.
+    texts = [" ".join([*prose(i, 3), *prose(10_000 + i // 2, 5), *prose(20_000 + i, 3)]).encode() for i in range(2000)]
+    keys, firsts = np.arange(2000, dtype=np.uint32) // 2, np.arange(2000)
+    group = pd.DataFrame({
+        "chunk": [1], "bucket": [0], "text": [repeated_passages._squeeze(b"".join(texts))],
+        "sizes": [repeated_passages._squeeze(np.array([len(t) for t in texts]))],
+        "keys": [repeated_passages._squeeze(keys)], "firsts": [repeated_passages._squeeze(firsts)],
+    })
+    compare, sizes = repeated_passages._earlier_strings, []
+    monkeypatch.setattr(repeated_passages, "SORTED_BYTES", 5000)
+    monkeypatch.setattr(repeated_passages, "_earlier_strings", lambda t, f: sizes.append(sum(map(len, t))) or compare(t, f))
+    repeated_passages._compare_pieces(group)
+    assert sum(sizes) == sum(map(len, texts)) and max(sizes) < 6000
+
+
 def test_lines_by_brute_force(spark):
     rng = random.Random(5)
     words = prose(3, 30)

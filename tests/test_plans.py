@@ -7,7 +7,7 @@ single partition.
 
 from __future__ import annotations
 
-from airq.plans import feed, readings, reports
+from airq.plans import feed, forecasts, readings, reports
 from airq.plans.common import Inputs
 
 
@@ -54,3 +54,8 @@ def test_nowcast_windows_per_station_day_after_hourly_partials(spark, small_dir)
 def test_monthly_reports_combine_before_the_shuffle(spark, small_dir):
     assert "partial_avg" in _plan(reports.station_pollutant_trend(spark, small_dir))
     assert "partial_count" in _plan(reports.aqi_category_counts(spark, small_dir))
+
+
+def test_hourly_series_merges_the_history_once_and_sorts_no_hours(spark, small_dir):
+    plan = _plan(forecasts.hourly_series(spark, small_dir))
+    assert "reading_history" not in plan and "_wanted" not in plan

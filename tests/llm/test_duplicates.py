@@ -12,7 +12,7 @@ import pytest
 from airq.llm import repeated_passages
 from airq.llm.near_duplicates import aligned_similarity, keep_one_of_each_class, near_duplicate_classes
 from airq.llm.repeated_passages import remove_repeated_passages
-from airq.llm.similar_lines import drop_repeated_lines, repeated_lines
+from airq.llm.similar_lines import documents_by_lines, drop_repeated_lines, repeated_lines
 from airq.llm.suffix_array import suffix_array
 from llm.rows import documents, prose
 
@@ -103,6 +103,18 @@ def test_lines_by_brute_force(spark):
         assert (left[doc_id] or "") == "\n".join(kept)
 
 
+def test_every_link_between_lines_counts(spark):
+    # Each line but the last is one word away from the first, and so two from each other: all of them are alike.
+    base = prose(4, 20)
+    lines = [" ".join(base), *[" ".join([*base[:i], "other" + str(i), *base[i + 1 :]]) for i in range(5)], " ".join(prose(5, 20))]
+    rows = [*enumerate(lines), (7, lines[0]), (8, None), (9, f"{lines[6]}\n{lines[1]}"), (10, f"{lines[2]}\n{lines[6]}")]
+    found = {r["doc_id"]: (r["n_lines"], r["n_repeated"], r["n_links"], r["class_id"]) for r in documents_by_lines(documents(spark, rows)).collect()}
+    assert found == {
+        0: (1, 0, 5, 0), **{i: (1, 1, 5, 0) for i in range(1, 6)}, 6: (1, 0, 0, 6),
+        7: (1, 1, 5, 0), 8: (0, 0, 0, 8), 9: (2, 2, 5, 9), 10: (2, 2, 5, 9),
+    }
+
+
 def test_near_duplicates(spark):
     base, other = prose(1, 120), prose(2, 120)
     changed = [*base[:60], "changed", *base[61:]]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 
@@ -10,10 +11,14 @@ import pandas as pd
 import pytest
 
 from airq.llm import repeated_passages
+from airq.llm.graph import connected_components
 from airq.llm.near_duplicates import aligned_similarity, keep_one_of_each_class, near_duplicate_classes
 from airq.llm.repeated_passages import remove_repeated_passages
-from airq.llm.similar_lines import documents_by_lines, drop_repeated_lines, repeated_lines
+from airq.llm.similar_lines import (
+    COMMON, RARITY_BITS, SIMILARITY, documents_by_lines, drop_repeated_lines, meeting_keys, ordered_sets, repeated_lines,
+)
 from airq.llm.suffix_array import suffix_array
+from airq.llm.words import Words, mix
 from llm.rows import documents, prose
 
 
@@ -115,6 +120,34 @@ def test_every_link_between_lines_counts(spark):
     }
 
 
+def test_lines_meet_under_pairs_of_common_words():
+    rng = np.random.default_rng(4)
+    words = mix(np.arange(1, 4001, dtype=np.uint64))
+    base = [rng.choice(words, size, replace=False) for size in (4, 9, 40, 120, 125, 150) for _ in range(30)]
+    edited = [np.concatenate([line[: -(len(line) // 10) or None], rng.choice(words, len(line) // 10)]) for line in base]
+    lines = [*base, *edited, *[line[:-1] for line in base]]
+    texts = Words(np.concatenate(lines), np.cumsum([0, *map(len, lines)]))
+    common = np.full(1 << RARITY_BITS, COMMON, np.uint8)
+    keys = meeting_keys(ordered_sets(texts, common), SIMILARITY)
+    under = [set(keys.hashes[a:b].tolist()) for a, b in zip(keys.starts, keys.starts[1:])]
+    sets = [set(line.tolist()) for line in lines]
+    alike = met = 0
+    for i, j in itertools.combinations(range(len(lines)), 2):
+        if len(sets[i] & sets[j]) >= SIMILARITY * len(sets[i] | sets[j]):
+            alike += 1
+            assert under[i] & under[j]
+        elif len(sets[i]) <= 40 and len(sets[j]) <= 40:
+            met += bool(under[i] & under[j])
+    assert alike > 300 and met < 60  # lines that share one common word by chance stay apart
+
+
+def test_components_of_links_that_tasks_see_in_parts(spark):
+    chain = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 130)] + [(200, 200)]
+    random.Random(3).shuffle(chain)
+    found = connected_components(spark.createDataFrame(chain, "a bigint, b bigint").repartition(7))
+    assert sorted(map(tuple, found.collect())) == [(i, 0) for i in range(1, 61)] + [(i, 100) for i in range(101, 130)]
+
+
 def test_near_duplicates(spark):
     base, other = prose(1, 120), prose(2, 120)
     changed = [*base[:60], "changed", *base[61:]]

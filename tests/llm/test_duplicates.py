@@ -120,6 +120,11 @@ def test_every_link_between_lines_counts(spark):
     }
 
 
+def test_large_ids_next_to_a_null_one(spark):
+    docs = documents(spark, [(2**60 + 1, "one two"), (None, "three four"), (2**60 + 2, "one two")]).coalesce(1)
+    assert {(r["doc_id"], r["repeated"]) for r in repeated_lines(docs).collect()} == {(2**60 + 1, False), (None, False), (2**60 + 2, True)}
+
+
 def test_lines_meet_under_pairs_of_common_words():
     rng = np.random.default_rng(4)
     words = mix(np.arange(1, 4001, dtype=np.uint64))

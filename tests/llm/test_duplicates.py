@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from airq.llm import repeated_passages
+from airq.llm import graph, repeated_passages
 from airq.llm.graph import connected_components
 from airq.llm.near_duplicates import aligned_similarity, keep_one_of_each_class, near_duplicate_classes
 from airq.llm.repeated_passages import remove_repeated_passages
@@ -153,6 +153,18 @@ def test_components_of_links_that_tasks_see_in_parts(spark):
     assert sorted(map(tuple, found.collect())) == [(i, 0) for i in range(1, 61)] + [(i, 100) for i in range(101, 130)]
 
 
+@pytest.mark.parametrize("links_at_a_time", [10, 1000])
+def test_few_links_are_connected_in_one_pass(spark, monkeypatch, links_at_a_time):
+    chain = [(i, i + 1) for i in range(60)]
+    random.Random(3).shuffle(chain)
+    write, tables = graph.written, []
+    monkeypatch.setattr(graph, "LINKS_AT_A_TIME", links_at_a_time)
+    monkeypatch.setattr(graph, "written", lambda df, name: tables.append(name) or write(df, name))
+    found = connected_components(spark.createDataFrame(chain, "a bigint, b bigint").repartition(7))
+    assert sorted(map(tuple, found.collect())) == [(i, 0) for i in range(1, 61)]
+    assert (len(tables) == 1) == (links_at_a_time == 1000)
+
+
 def test_near_duplicates(spark):
     base, other = prose(1, 120), prose(2, 120)
     changed = [*base[:60], "changed", *base[61:]]

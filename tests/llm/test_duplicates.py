@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from airq.llm import graph, repeated_passages
+from airq.llm import graph, repeated_passages, similar_lines
 from airq.llm.graph import connected_components
 from airq.llm.near_duplicates import aligned_similarity, keep_one_of_each_class, near_duplicate_classes
 from airq.llm.repeated_passages import remove_repeated_passages
@@ -120,6 +120,25 @@ def test_every_link_between_lines_counts(spark):
     }
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, similar_lines.BROADCAST_BYTES])
+def test_lines_meet_under_some_keys_at_a_time(spark, monkeypatch, broadcast_bytes):
+    base = prose(6, 30)
+    sets = [{*base[:i], f"other{i}", *base[i + 1 :]} for i in range(12)] + [set(prose(7 + i, 8)) for i in range(5)]
+    expected = sum(len(x & y) >= 0.8 * len(x | y) for x, y in itertools.combinations(sets, 2))
+    write, met = similar_lines.written, []
+
+    def keep(df, name):
+        table = write(df, name)
+        met.extend([table.count()] if name == "met-lines" else [])
+        return table
+
+    monkeypatch.setattr(similar_lines, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(similar_lines, "written", keep)
+    links = similar_lines.like_lines(documents(spark, [(i, " ".join(sorted(s))) for i, s in enumerate(sets)])).links
+    assert links.count() == links.distinct().count() == expected > 0
+    assert len(met) == similar_lines.KEY_PARTS and sum(n > 0 for n in met) > 1
+
+
 def test_large_ids_next_to_a_null_one(spark):
     docs = documents(spark, [(2**60 + 1, "one two"), (None, "three four"), (2**60 + 2, "one two")]).coalesce(1)
     assert {(r["doc_id"], r["repeated"]) for r in repeated_lines(docs).collect()} == {(2**60 + 1, False), (None, False), (2**60 + 2, True)}

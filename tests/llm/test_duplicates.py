@@ -5,20 +5,24 @@ from __future__ import annotations
 import itertools
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from airq.llm import graph, repeated_passages, similar_lines
+from airq.llm.common import BATCH_BYTES
 from airq.llm.graph import connected_components
 from airq.llm.near_duplicates import aligned_similarity, keep_one_of_each_class, near_duplicate_classes
 from airq.llm.repeated_passages import remove_repeated_passages
 from airq.llm.similar_lines import (
-    COMMON, RARITY_BITS, SIMILARITY, documents_by_lines, drop_repeated_lines, meeting_keys, ordered_sets, repeated_lines,
+    COMMON, RARITY_BITS, SIMILARITY, documents_by_lines, drop_repeated_lines, like_lines, meeting_keys, ordered_sets,
+    repeated_lines,
 )
 from airq.llm.suffix_array import suffix_array
-from airq.llm.words import Words, mix
+from airq.llm.words import Words, hash_words, mix
 from llm.rows import documents, prose
 
 
@@ -139,6 +143,34 @@ def test_lines_meet_under_some_keys_at_a_time(spark, monkeypatch, broadcast_byte
     assert len(met) == similar_lines.KEY_PARTS and sum(n > 0 for n in met) > 1
 
 
+def test_tasks_take_few_texts_at_a_time(spark, monkeypatch):
+    write, batches = similar_lines.written, {}
+
+    def keep(df, name):
+        sizes = spark.range(0, 4000, 1, 1).select(F.repeat(F.lit("word "), 1000).alias("text")).mapInPandas(
+            lambda found: (pd.DataFrame({"size": [batch["text"].str.len().sum()]}) for batch in found), "size bigint"
+        )
+        batches[name] = sizes.agg(F.max("size")).first()[0]
+        return write(df, name)
+
+    monkeypatch.setattr(similar_lines, "written", keep)
+    before = spark.conf.get(BATCH_BYTES, None)
+    like_lines(documents(spark, [(1, "one two"), (2, "three")]))
+    assert max(batches[name] for name in ("lines", "line-sets", "matched-lines")) <= 5 << 20
+    assert spark.conf.get(BATCH_BYTES, None) == before
+
+
+def test_hashing_words_takes_little_memory():
+    texts = [" ".join(prose(3, 500))] * 2000
+    tracemalloc.start()
+    try:
+        found = sum(len(words.hashes) for _, words in hash_words(texts))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == 500 * 2000 and peak < 32 << 20
+
+
 def test_large_ids_next_to_a_null_one(spark):
     docs = documents(spark, [(2**60 + 1, "one two"), (None, "three four"), (2**60 + 2, "one two")]).coalesce(1)
     assert {(r["doc_id"], r["repeated"]) for r in repeated_lines(docs).collect()} == {(2**60 + 1, False), (None, False), (2**60 + 2, True)}

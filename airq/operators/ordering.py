Change rate: shuffle the ordered readings once, without a join

Symptom: aqi_change_rate shuffled and sorted all distinct readings twice, and worked out their AQI for each, just to find a station's previous reading.
Evidence: The plan read the de-duplicated rows in two stages that differed only in one column, so Spark could not share the shuffle. Stations often report a few times a day, so 44% of the rows were the first of their day and went through the join that carries values from day to day.
Fix: The change rate looks for the previous reading within a station's week. Only the first reading of each week goes on to its station to find the one before it, and the two parts share one shuffle. Other users of previous_values keep their plan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 411 -> 335 s, shuffle 0.67 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 159 -> 159 MB; at 6 GB of input CPU 1386 -> 780 s, shuffle 3.96 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 398 -> 303 s, shuffle 0.58 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -13,6 +13,8 @@ one task.  The helpers here avoid that:
   function of the order column that never decreases, such as the day.  A
   per-bucket summary carries the last value across bucket edges.  A station
   with a third of all rows is then spread over as many tasks as it has days.
+  Where buckets hold many rows each, :func:`previous_values` can do without the
+  summary and its join, and then shuffles the rows once instead of twice.
 """
 
 from __future__ import annotations
@@ -102,13 +104,20 @@ def previous_values(
     bucket: Column,
     cols: Sequence[str],
     prefix: str = "prev_",
+    full_buckets: bool = False,
 ) -> DataFrame:
     """Add ``prefix + c``: the value of ``c`` in the previous row of the same series.
 
     The previous row is taken by ``order_col`` (unique within a series) and is
     never skipped, even when its values are NULL.  The first row of a series
     gets NULL.  ``bucket`` must not decrease as ``order_col`` grows.
+
+    Set ``full_buckets`` when most buckets hold many rows.  The first row of each
+    bucket then goes to its series as a whole to find the one before it, which
+    is cheaper than a join as long as these rows are few.
     """
+    if full_buckets:
+        return _previous_in_full_buckets(df, series, order_col, bucket, cols, prefix)
     base = df.withColumn("_bucket", bucket).withColumn("_key", _series_key(series, "_bucket"))
     w = Window.partitionBy("_key").orderBy(order_col)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -126,6 +135,27 @@ def previous_values(
     return d.drop("_bucket", "_key", "_rn", "_last", "_carry")
 
 
+def _previous_in_full_buckets(
+    df: DataFrame, series: Sequence[str], order_col: str, bucket: Column, cols: Sequence[str], prefix: str
+) -> DataFrame:
+    w = Window.partitionBy(*series, "_bucket").orderBy(order_col)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = df.withColumn("_bucket", bucket).withColumns(
+        {
+            "_rn": F.row_number().over(w),
+            **{prefix + c: F.lag(c).over(w) for c in cols},
+            **{f"_last_{c}": F.last(c).over(whole) for c in cols},
+        }
+    )
+    # Both parts need the same columns of the shuffled rows, so Spark shuffles them once and reads them for each.
+    inner = placed.where(F.col("_rn") > F.lit(1))
+    by_bucket = Window.partitionBy(*series).orderBy("_bucket")
+    first = placed.where(F.col("_rn") == F.lit(1)).withColumns(
+        {prefix + c: F.lag(f"_last_{c}").over(by_bucket) for c in cols}
+    )
+    return inner.union(first).drop("_bucket", "_rn", *[f"_last_{c}" for c in cols])
+
+
 def running_max(
     df: DataFrame,
     series: Sequence[str],

@@ -196,11 +196,12 @@ def with_change_rate(df: DataFrame, aqi_col: str = "calculated_aqi", name: str =
     """Per station, this AQI minus the previous reading's, rounded; 0 when either is missing.
 
     ``df`` needs ``station_id``, ``reading_time`` and the AQI column.  The
-    previous reading is found per (station, day) with a carry across days, so
+    previous reading is found per (station, week) with a carry across weeks, so
     a busy station does not put all of its rows in one task.
     """
+    week = F.trunc(F.to_date("reading_time"), "week")
     prev = ordering.previous_values(
-        df, ["station_id"], "reading_time", F.to_date("reading_time"), [aqi_col], prefix="_prev_"
+        df, ["station_id"], "reading_time", week, [aqi_col], prefix="_prev_", full_buckets=True
     )
     change = round_half_even(fill_missing(F.col(aqi_col) - F.col(f"_prev_{aqi_col}")), 2)
     return prev.withColumn(name, change).drop(f"_prev_{aqi_col}")

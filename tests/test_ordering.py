@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 import pandas as pd
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -35,9 +36,10 @@ def test_global_row_number_is_gap_free_and_ordered(spark):
     assert [(r["t"], r["station_id"]) for r in rows] == sorted((r["t"], r["station_id"]) for r in rows)
 
 
-def test_previous_values_matches_one_window(spark):
+@pytest.mark.parametrize("full_buckets", [False, True])
+def test_previous_values_matches_one_window(spark, full_buckets):
     df = _series(spark)
-    got = ordering.previous_values(df, ["station_id"], "t", F.to_date("t"), ["v", "t"], prefix="p_")
+    got = ordering.previous_values(df, ["station_id"], "t", F.to_date("t"), ["v", "t"], prefix="p_", full_buckets=full_buckets)
     brute = df.select(
         "station_id", "t",
         F.lag("v").over(Window.partitionBy("station_id").orderBy("t")).alias("p_v"),
@@ -48,6 +50,30 @@ def test_previous_values_matches_one_window(spark):
     assert a == b
 
 
+@pytest.mark.parametrize("full_buckets", [False, True])
+def test_previous_values_keep_readings_without_series_or_time(spark, full_buckets):
+    day = dt.datetime(2024, 3, 8)
+    rows = [
+        (None, day, 1.0, "a"), (None, day + dt.timedelta(days=40), None, None), (None, day + dt.timedelta(days=41), 3.0, "c"),
+        (7, None, 4.0, "d"), (7, day, 5.0, "e"), (7, day + dt.timedelta(hours=1), 6.0, None), (8, None, None, "g"),
+    ]
+    df = spark.createDataFrame(rows, "station_id bigint, t timestamp_ntz, v double, w string")
+    week = F.trunc(F.to_date("t"), "week")
+    got = ordering.previous_values(df, ["station_id"], "t", week, ["v", "w"], "p_", full_buckets)
+    assert got.columns == ["station_id", "t", "v", "w", "p_v", "p_w"]
+    found = {(r["station_id"], r["t"]): (r["v"], r["w"], r["p_v"], r["p_w"]) for r in got.collect()}
+    assert found == {
+        (None, rows[0][1]): (1.0, "a", None, None),
+        (None, rows[1][1]): (None, None, 1.0, "a"),
+        (None, rows[2][1]): (3.0, "c", None, None),
+        (7, None): (4.0, "d", None, None),  # a reading without time comes first
+        (7, rows[4][1]): (5.0, "e", 4.0, "d"),
+        (7, rows[5][1]): (6.0, None, 5.0, "e"),
+        (8, None): (None, "g", None, None),
+    }
+    assert not ordering.previous_values(df.limit(0), ["station_id"], "t", week, ["v"], "p_", full_buckets).collect()
+
+
 def test_running_max_matches_one_window(spark):
     df = _series(spark).withColumn("seq", F.monotonically_increasing_id())
     got = ordering.running_max(df, ["station_id"], "t", F.to_date("t"), "v", "m")

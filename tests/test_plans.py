@@ -38,6 +38,13 @@ def test_station_windows_are_not_single_partition(spark, small_dir):
         assert "SinglePartition" not in plan
 
 
+def test_change_rate_shuffles_the_ordered_readings_once(spark, small_dir):
+    df = readings.aqi_change_rate(spark, small_dir)
+    df.collect()
+    plan = _plan(df)  # the one that ran
+    assert "ReusedExchange" in plan and "Join" not in plan
+
+
 def test_merge_combines_before_the_shuffle(spark, small_dir):
     assert "partial_max" in _plan(Inputs(spark, small_dir).current)
 

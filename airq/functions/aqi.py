AQI: keep the compiled band search short enough for the JVM

Symptom: aqi_change_rate spent much of its CPU time on computing the AQI from the concentration bands.
Evidence: Spark compiled the band comparisons into one method of 10,185 bytes. The JVM only interprets methods of more than 8,000 bytes, for every reading.
Fix: A missing concentration is read as NaN, which lies in no band either. Without NULL checks in each comparison the method has 6,195 bytes and is optimized. All jobs that add the overall AQI to readings use it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 411 -> 335 s, shuffle 0.67 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 159 -> 159 MB; at 6 GB of input CPU 1386 -> 780 s, shuffle 3.96 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 398 -> 303 s, shuffle 0.58 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -178,6 +178,20 @@ def overall_aqi(columns: list[str], table: BandTable, scheme_id: int = DEFAULT_S
     return round_half_even(max_sub_index(columns, table, scheme_id), 2)
 
 
+def with_overall_aqi(df: DataFrame, table: BandTable, name: str) -> DataFrame:
+    """Add the AQI of :func:`overall_aqi` as column ``name``.
+
+    A missing concentration is read as NaN, which lies in no band either.  The
+    code compiled for columns without NULLs is about half as long.  With the usual
+    bands it stays below the size from which the JVM only interprets a method.
+    """
+    present = [p for p in BANDED_POLLUTANTS if p in df.columns]
+    given = {f"_given_{p}": F.col(p) for p in present}
+    filled = df.withColumns({**given, **{p: F.coalesce(p, F.lit(float("nan"))) for p in present}})
+    found = filled.withColumn(name, overall_aqi(present, table))
+    return found.withColumns({p: F.col(f"_given_{p}") for p in present}).drop(*given)
+
+
 def scheme_aqi(columns: list[str], table: BandTable, scheme: Column | str) -> Column:
     """AQI under the scheme named per row; an unknown or NULL scheme uses the default."""
     s = _col(scheme)

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airq.functions.aqi import BANDED_POLLUTANTS, DEFAULT_SCHEME, MAX_BAND_ROWS, BandTable, bands_from_table, overall_aqi
+from airq.functions.aqi import BANDED_POLLUTANTS, DEFAULT_SCHEME, MAX_BAND_ROWS, BandTable, bands_from_table, with_overall_aqi
 from airq.functions.numeric import round_half_even
 from airq.functions.timefns import parse_key
 from airq.operators.bands import match_bands
@@ -79,7 +79,7 @@ def banded_values(df: DataFrame, bands: DataFrame) -> DataFrame:
 def with_aqi(df: DataFrame, bands: BandTable | DataFrame, name: str = "calculated_aqi") -> DataFrame:
     """Add the overall AQI of each reading under the default scheme."""
     if isinstance(bands, BandTable):
-        return df.withColumn(name, overall_aqi(df.columns, bands))
+        return with_overall_aqi(df, bands, name)
     aqi = banded_values(df, bands).groupBy(*RAW_KEY).agg(round_half_even(F.max("sub_index"), 2).alias(name))
     return df.join(aqi, list(RAW_KEY))
 

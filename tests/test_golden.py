@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from airq.functions.aqi import aqi_category, default_bands, overall_aqi, sub_index
 from airq.functions.numeric import round_half_even
 from airq.operators import cleaning, regression, scaling
+from airq.plans.common import with_aqi
 from airq.plans.features import build_features_from
 from airq.schemas import RAW_READINGS
 
@@ -51,6 +52,17 @@ def test_round_half_even_matches_numpy(spark):
     assert got[:5] == [0.12, 0.55, 0.57, 2.68, 1.0]
 
 
+def test_aqi_column_equals_the_expression_for_missing_and_odd_values(spark):
+    values = [None, float("nan"), float("inf"), -float("inf"), -0.0, 0.0, 12.0, 12.05, 12.1, 35.4, 54.5, 200.0, 1e9]
+    rows = [(a, b, None, None, a, 5) for a in values for b in values]
+    df = spark.createDataFrame(rows, "pm2_5 double, co double, no2 double, o3 double, nh3 double, aqi_index long")
+    found = with_aqi(df, BANDS).withColumn("expected", overall_aqi(df.columns, BANDS))
+    assert found.columns == [*df.columns, "calculated_aqi", "expected"]
+    got = [tuple(map(repr, r)) for r in found.collect()]
+    assert sorted(r[:6] for r in got) == sorted(tuple(map(repr, r)) for r in rows)
+    assert all(r[6] == r[7] for r in got) and len({r[6] for r in got}) > 5
+
+
 def test_overall_aqi_skips_missing_and_out_of_band(spark):
     rows = [(None, None, None, None, None, None), (12.05, 54.5, 300.0, 53.5, 35.5, 54.5), (100.0, 20.0, None, float("nan"), 7.0, 20.0)]
     df = spark.createDataFrame(rows, "pm2_5 double, pm10 double, co double, no2 double, so2 double, o3 double")

@@ -7,10 +7,15 @@ single partition.
 
 from __future__ import annotations
 
-from airq.plans import feed, forecasts, readings, reports
+from airq.plans import feed, features, forecasts, readings, reports
 from airq.plans.common import Inputs
 
 
+def _current(spark, tables_dir):
+    inputs = Inputs(spark, tables_dir)
+    return inputs.current, inputs.bands
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -20,6 +25,14 @@ def test_aqi_has_no_python_evaluation(spark, small_dir):
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
+def test_aqi_compiles_to_methods_the_jvm_optimizes(spark, small_dir):
+    debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    for df in (reports.daily_station_aqi(spark, small_dir), features.unscaled_features(*_current(spark, small_dir))):
+        df.collect()
+        stages = debug.codegenStringSeq(df._jdf.queryExecution().executedPlan())
+        assert max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())) < 8000  # HotSpot's limit
+
+
 def test_status_filter_and_pruning_reach_the_scan(spark, small_dir):
     plan = _plan(feed.parse_payloads(spark, small_dir))
     assert "EqualTo(status_code,200)" in plan

Monthly feature ranges: shuffle only the AQI for the change rate

Symptom: feature_range_drift shuffled every feature of every reading, though its result is a few ranges a month.
Evidence: The change rate needs each station's readings in order. The other seven features went through that shuffle as well, which wrote 20 MB of the 64 MB and was read twice.
Fix: The ranges of the other features are taken straight from the distinct readings, and those of the change rate apart from them. Both start from the same shuffled readings.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 498 -> 348 s, shuffle 0.75 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 159 -> 159 MB; at 6 GB of input CPU 1369 -> 774 s, shuffle 4.50 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 545 -> 292 s, shuffle 0.66 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -17,6 +17,7 @@ numbers per feature) that are applied as literals.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,10 +57,14 @@ def described_readings(deduped: DataFrame, bands) -> DataFrame:
     return df.withColumns({**logs, **time_parts("reading_time")})
 
 
+def distinct_readings(raw_current: DataFrame, bands) -> DataFrame:
+    """Distinct readings with AQI, logs and calendar parts: steps 1-3 without the change rate."""
+    return described_readings(cleaning.dedup_readings(cleaning.normalize_names(raw_current)), bands)
+
+
 def unscaled_features(raw_current: DataFrame, bands) -> DataFrame:
     """Distinct readings with AQI, change rate, logs and calendar parts (steps 1-3)."""
-    deduped = cleaning.dedup_readings(cleaning.normalize_names(raw_current))
-    return with_change_rate(described_readings(deduped, bands))
+    return with_change_rate(distinct_readings(raw_current, bands))
 
 
 def numbered_features(raw_current: DataFrame, bands) -> DataFrame:
@@ -207,20 +212,26 @@ def feature_table_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks
 
 
-def feature_range_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per month, the range of each unscaled feature, showing how the scaler's inputs move."""
-    inputs = Inputs(spark, tables_dir)
-    df = unscaled_features(inputs.current, inputs.bands).withColumn(
-        "month", F.trunc(F.to_date("reading_time"), "month")
-    )
+def monthly_ranges(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per month of ``reading_time``, the range of each of ``features`` and the number of rows."""
     aggs = [F.count(F.lit(1)).alias("rows")]
-    for c in UNSCALED_FEATURES:
+    for c in features:
         aggs += [F.min(c).alias(f"{c}__min"), F.max(c).alias(f"{c}__max")]
-    monthly = df.groupBy("month").agg(*aggs)
-    entries = ", ".join(f"'{c}', cast(`{c}__min` as double), cast(`{c}__max` as double)" for c in UNSCALED_FEATURES)
-    return monthly.selectExpr(
-        "month", f"stack({len(UNSCALED_FEATURES)}, {entries}) as (feature, min_value, max_value)", "rows"
-    )
+    monthly = df.groupBy(F.trunc(F.to_date("reading_time"), "month").alias("month")).agg(*aggs)
+    entries = ", ".join(f"'{c}', cast(`{c}__min` as double), cast(`{c}__max` as double)" for c in features)
+    return monthly.selectExpr("month", f"stack({len(features)}, {entries}) as (feature, min_value, max_value)", "rows")
+
+
+def feature_range_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month, the range of each unscaled feature, showing how the scaler's inputs move.
+
+    Only the change rate needs a station's readings in order.  Its ranges
+    are found apart, so the other features are not shuffled for it.
+    """
+    inputs = Inputs(spark, tables_dir)
+    own = [c for c in UNSCALED_FEATURES if c != "aqi_change_rate"]
+    ranges = monthly_ranges(distinct_readings(inputs.current, inputs.bands), own)
+    return ranges.union(monthly_ranges(unscaled_features(inputs.current, inputs.bands), ["aqi_change_rate"]))
 
 
 def history_before(spark: SparkSession, tables_dir: str, cutoff: str) -> DataFrame:

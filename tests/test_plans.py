@@ -58,6 +58,11 @@ def test_change_rate_shuffles_the_ordered_readings_once(spark, small_dir):
     assert "ReusedExchange" in plan and "Join" not in plan
 
 
+def test_only_the_aqi_is_shuffled_for_the_range_of_its_change(spark, small_dir):
+    ordered = [line for line in _plan(features.feature_range_drift(spark, small_dir)).split("\n") if "AS _bucket#" in line]
+    assert ordered and not any("AS no_log#" in line for line in ordered)
+
+
 def test_merge_combines_before_the_shuffle(spark, small_dir):
     assert "partial_max" in _plan(Inputs(spark, small_dir).current)
 

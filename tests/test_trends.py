@@ -305,3 +305,20 @@ def test_unscaled_table_scales_to_the_feature_table(spark, small_dir):
     rebuilt, _ = features.scale_and_cap(unscaled)
     expected = features.build_features(spark, small_dir)
     assert sorted(rebuilt.select(expected.columns).collect(), key=lambda r: r["id"]) == sorted(expected.collect(), key=lambda r: r["id"])
+
+
+def test_monthly_feature_ranges_by_hand(spark, scratch):
+    tables = _write_history(spark, scratch, [
+        _row(1, "soon", 3.0),  # no time, so no month, and before all others of its station
+        _row(1, "2024-01-31 23:00:00", 6.0, o3=1000.0, no=-2.0),
+        _row(1, "2024-02-01", 12.0),
+        _row(1, "2024-02-02", 12.0),  # a repeat
+        _row(2, "2024-02-29 10:00:00"),
+    ])
+    rows = features.feature_range_drift(spark, tables).collect()
+    found = {(r["month"] and r["month"].month, r["feature"]): (r["min_value"], r["max_value"], r["rows"]) for r in rows}
+    assert len(rows) == len(found) == 3 * len(features.UNSCALED_FEATURES)
+    assert found[None, "calculated_aqi"] == (12.5, 12.5, 1) and found[None, "aqi_change_rate"] == (0.0, 0.0, 1)
+    assert found[1, "calculated_aqi"] == (25.0, 25.0, 1) and found[1, "aqi_change_rate"] == (12.5, 12.5, 1)
+    assert found[2, "calculated_aqi"] == (50.0, 50.0, 2) and found[2, "aqi_change_rate"] == (0.0, 25.0, 2)
+    assert found[1, "o3"] == (1000.0, 1000.0, 1) and found[1, "no_log"] == (None, None, 1) and found[2, "co"] == (None, None, 2)

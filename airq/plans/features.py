Feature ids: number only the columns that features need

Symptom: unscaled_features shuffled far more than it reads, and so did the other jobs that number feature rows.
Evidence: Numbering sorts and stores whole rows. They still held the feed's rating and five raw concentrations that no later step uses; as the rows are written to disk, Spark could not leave these columns out.
Fix: The columns of the feature table are selected before the rows are numbered. That also keeps the others out of the shuffle for the change rate.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 802 -> 573 s, shuffle 1.25 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.28 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 159 -> 159 MB; at 6 GB of input CPU 2557 -> 1484 s, shuffle 7.45 -> 5.56 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.42 GB, longest task 29 -> 18 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 738 -> 488 s, shuffle 1.08 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.26 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -69,9 +69,10 @@ def unscaled_features(raw_current: DataFrame, bands) -> DataFrame:
 
 def numbered_features(raw_current: DataFrame, bands) -> DataFrame:
     """Steps 1-4: id, station and key, label and the ten unscaled features."""
-    df = unscaled_features(raw_current, bands)
+    # Numbering shuffles and stores its rows, so columns that no feature needs go before it.
+    df = unscaled_features(raw_current, bands).select(*RAW_KEY, "reading_time", LABEL, *FEATURE_SOURCES)
     numbered = ordering.global_row_number(df, ["reading_time", "station_id"], "id")
-    return numbered.select("id", *RAW_KEY, "reading_time", LABEL, *FEATURE_SOURCES)
+    return numbered.select("id", *df.columns)
 
 
 def scale_and_cap(

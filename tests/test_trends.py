@@ -307,6 +307,12 @@ def test_unscaled_table_scales_to_the_feature_table(spark, small_dir):
     assert sorted(rebuilt.select(expected.columns).collect(), key=lambda r: r["id"]) == sorted(expected.collect(), key=lambda r: r["id"])
 
 
+def test_only_the_columns_of_features_are_numbered(spark, small_dir):
+    stored = spark.read.parquet(*features.unscaled_feature_table(spark, small_dir).inputFiles()).columns
+    assert {"no_log", "aqi_change_rate", "timestamp_str"} <= set(stored)
+    assert not {"no", "so2", "nh3", "pm2_5", "pm10", "aqi_index"} & set(stored)
+
+
 def test_monthly_feature_ranges_by_hand(spark, scratch):
     tables = _write_history(spark, scratch, [
         _row(1, "soon", 3.0),  # no time, so no month, and before all others of its station
